@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import insights, ranking
+from tallyspark.operators import insights, profiling, ranking
 from tallyspark.operators.totals import delivered_by_key, name_totals, sum_by
 from tallyspark.plans.sqlbits import NAME_TOTALS_CTE, bucket_sql
 from tallyspark.sources.tables import name_records, watch_list
@@ -318,3 +318,15 @@ def top_names_per_state(spark: SparkSession, data_dir: str, k: int = PER_GROUP_K
     """The ``k`` most common names of each state over all years."""
     by_state = sum_by(name_records(spark, data_dir, "state", "name", "number"), ["state", "name"])
     return ranking.top_k_per_group(by_state, "state", k).select("state", "name", "total", "rank")
+
+
+PARTITION_BALANCE_SQL = f"""WITH p AS (
+  SELECT n_parts, {bucket_sql('name', 'n_parts').replace('::INT', '')} AS part, count(*) AS n
+  FROM name_records, (VALUES (12), (100), (600)) t(n_parts) WHERE name IS NOT NULL GROUP BY ALL)
+SELECT n_parts::INT AS n_parts, count(*) AS used_parts, max(n)::BIGINT AS max_rows,
+       max(n) * n_parts / sum(n)::DOUBLE AS skew FROM p GROUP BY n_parts"""
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and skew of the name key hashed into 12, 100 or 600 partitions."""
+    return profiling.partition_balance(name_records(spark, data_dir, "name"))
