@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import insights, profiling, ranking
+from tallyspark.operators import insights, profiling, ranking, sketches
 from tallyspark.operators.totals import delivered_by_key, name_totals, sum_by
 from tallyspark.plans.sqlbits import NAME_TOTALS_CTE, bucket_sql
 from tallyspark.sources.tables import name_records, watch_list
@@ -330,3 +330,27 @@ SELECT n_parts::INT AS n_parts, count(*) AS used_parts, max(n)::BIGINT AS max_ro
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and skew of the name key hashed into 12, 100 or 600 partitions."""
     return profiling.partition_balance(name_records(spark, data_dir, "name"))
+
+
+def approx_distinct_names_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Per birth year, estimated distinct female, male and all names (HyperLogLog++)."""
+    records = name_records(spark, data_dir, "year", "gender", "name").where(
+        F.col("year").isNotNull() & F.col("name").isNotNull()
+    )
+    filters = {
+        "female_est": F.col("gender") == "F",
+        "male_est": F.col("gender") == "M",
+        "all_est": F.lit(True),
+    }
+    est = sketches.approx_distinct_by(records, "year", "name", filters, rsd)
+    return est.select(
+        "year",
+        F.coalesce("female_est", F.lit(0.0)).alias("female_est"),
+        F.coalesce("male_est", F.lit(0.0)).alias("male_est"),
+        "all_est",
+    )
+
+
+def approx_top_names(spark: SparkSession, data_dir: str, k: int = ranking.TOP_K) -> DataFrame:
+    """Approximate ``k`` most common names in one pass with bounded memory per task."""
+    return sketches.approx_top(name_records(spark, data_dir, "name", "number"), "name", "number", k)

@@ -164,3 +164,20 @@ def parse_pair_lines(lines: DataFrame, key: str = "name", key_type: str = "strin
     return lines.withColumn(key, F.regexp_extract("value", _PAIR_LINE, 1).cast(key_type)).withColumn(
         "total", F.regexp_extract("value", _PAIR_LINE, 2).cast("long")
     )
+
+
+def write_batches_lines(lines: DataFrame, root: str) -> None:
+    """Write many batches at once: ``value`` lines into ``<root>/batch_id=<n>/``.
+
+    Rows are hash-partitioned by batch first, so every batch lands in one task
+    and its folder holds a single file. Batches written again replace only their
+    own folders.
+    """
+    (
+        lines.select("batch_id", "value")
+        .repartition("batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .text(root)
+    )

@@ -75,6 +75,14 @@ def count_by_key(key: str) -> BatchOperation:
     return op
 
 
+def observed_lines(spark: SparkSession, input_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The watched folder's lines, with the number of lines per micro-batch
+    reported in the stream's progress (``observedMetrics.input.lines``): the
+    source itself counts whole files."""
+    lines = watch_line_files(spark, input_dir, files_per_batch)
+    return lines.observe("input", F.count(F.lit(1)).alias("lines"))
+
+
 def per_batch_writer(
     operation: BatchOperation, output_dir: str, persistence: str = "NONE"
 ) -> Callable[[DataFrame, int], None]:
@@ -148,7 +156,7 @@ def per_batch_job(
 ) -> list[dict]:
     """Watch ``paths.input_dir`` and write each micro-batch's ``operation`` result."""
     handler = per_batch_writer(operation, paths.output_dir, persistence)
-    lines = watch_line_files(spark, paths.input_dir, files_per_batch)
+    lines = observed_lines(spark, paths.input_dir, files_per_batch)
     return run_stream(lines, handler, paths.checkpoint_dir, "append", interval_ms, timeout_ms, drain)
 
 
@@ -164,7 +172,7 @@ def cumulative_job(
 ) -> list[dict]:
     """Watch ``paths.input_dir``, keep running totals per name, write ``operation``
     of the full totals after every micro-batch. ``keep`` filters parsed records."""
-    records = _records(watch_line_files(spark, paths.input_dir, files_per_batch))
+    records = _records(observed_lines(spark, paths.input_dir, files_per_batch))
     if keep is not None:
         records = keep(records)
     totals = running_totals(records)

@@ -90,9 +90,7 @@ def _await_drained(query, timeout_ms: int | None, poll_s: float = 0.2) -> None:
         if query.awaitTermination(poll_s):
             return
         status = query.status
-        progress = query.lastProgress
-        idle = progress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]
-        if idle and progress.get("numInputRows", 0) == 0:
+        if query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
             return
         if deadline is not None and time.monotonic() > deadline:
             return
