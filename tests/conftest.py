@@ -18,8 +18,14 @@ def data_root() -> str:
     return root
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from the repository checkout.
+    paths = [REPO_ROOT] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
     scratch = tempfile.mkdtemp(prefix="tallyspark-tests-")
     session = (
         SparkSession.builder.master("local[4]")
@@ -39,6 +45,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
