@@ -70,3 +70,26 @@ def test_throughput_model_covers_measured_settings(spark, small_dir):
     out = models.throughput_model(spark, small_dir)
     assert out.where("measured").count() > 0
     assert out.where(F.col("predicted_rows_per_s").isNull()).count() == 0
+
+
+def test_latency_percentiles_rank_bound(spark, mid_dir):
+    import math
+
+    from tallyspark.operators.profiling import executed_batches
+    from tallyspark.plans import progress
+    from tallyspark.sources.tables import batch_progress
+
+    got = {r.config: r for r in progress.approx_latency_percentiles(spark, mid_dir).collect()}
+    values = defaultdict(list)
+    for r in executed_batches(batch_progress(spark, mid_dir)).select("config", "trigger_ms").collect():
+        values[r.config].append(r.trigger_ms)
+    assert set(got) == set(values)
+    for config, v in values.items():
+        v.sort()
+        n = len(v)
+        row = got[config]
+        assert row.n_batches == n
+        for q, have in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(v) if x == have]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
