@@ -1,9 +1,9 @@
 """Text files: line files a watched folder receives, and per-batch result folders.
 
 Line files hold lines separated by ``\\n`` with no final newline, the layout the
-feeder writes. They are read whole (``wholetext``) and split, so every line keeps
-its 1-based line number and an empty last line is not lost. A single file is the
-unit of work, so its size is bounded by the producer (e.g. 10,000 lines).
+feeder writes. They are read with the splittable line reader, so a large file is
+spread over many tasks, and ``number_lines`` restores each line's 1-based number
+from the byte offsets of the splits.
 
 Result folders hold one folder per micro-batch, ``<root>/batch_id=<n>/``, with a
 single text file of ``(key,total)`` lines. A batch written again replaces its own
@@ -16,7 +16,7 @@ import os
 import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.sources.storage import local_path
@@ -82,35 +82,89 @@ def write_line_files(
     return lines.select(*cols).groupBy(file_col).applyInPandas(write_group, "file string, n_lines long")
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
-    exploded = files.select(
+def _raw_lines(lines: DataFrame) -> DataFrame:
+    """Line-reader rows with the file facts needed to number them."""
+    return lines.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("written_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "value"),
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
     )
-    return exploded.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "value", "written_at")
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give every line of a batch read its 1-based line number in its file.
+
+    A large file is read as several splits in several tasks. Each split's lines
+    are counted, each file's splits are ordered by their byte offset, and a line's
+    number is the lines of the earlier splits plus its index in its own split.
+    The table of splits is bounded by the number of input partitions, so it is
+    broadcast. A file whose size shows a final newline gets its empty last line
+    back (the line reader does not emit it). Returns file_name, line_no, value,
+    written_at, file_path.
+    """
+    tagged = raw.withColumn("_row", F.monotonically_increasing_id())
+    blocks = tagged.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_row").alias("_first"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
+        F.first("_size").alias("_size"),
+        F.first("file_name").alias("file_name"),
+        F.first("written_at").alias("written_at"),
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    offsets = F.broadcast(blocks.select("_path", "_block", "_offset", "_first"))
+    numbered = tagged.join(offsets, ["_path", "_block"]).select(
+        "file_name",
+        (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "value",
+        "written_at",
+        F.col("_path").alias("file_path"),
+    )
+    files = blocks.groupBy("_path").agg(
+        F.sum("_n").alias("_lines"),
+        F.sum("_bytes").alias("_bytes"),
+        F.first("_size").alias("_size"),
+        F.first("file_name").alias("file_name"),
+        F.first("written_at").alias("written_at"),
+    )
+    trailing = files.where(F.col("_bytes") == F.col("_size")).select(
+        "file_name",
+        (F.col("_lines") + 1).cast("int").alias("line_no"),
+        # An empty string taken from a column, not a literal, so that casts of
+        # downstream projections are not folded over it during planning.
+        F.substring(F.col("file_name"), 1, 0).alias("value"),
+        "written_at",
+        F.col("_path").alias("file_path"),
+    )
+    return numbered.unionByName(trailing)
 
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of a folder of line files: file_name, line_no, value, written_at."""
-    files = spark.read.format("text").option("wholetext", True).load(folder)
-    return _split_lines(files)
+    lines = spark.read.format("text").option("lineSep", "\n").load(folder)
+    return number_lines(_raw_lines(lines))
 
 
 def watch_line_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of a watched folder: file_name, line_no, value, written_at.
+    """Streaming read of a watched folder, one row per line: file_name, written_at,
+    value and the split facts ``number_lines`` uses inside a micro-batch.
 
     Files already in the folder are read too, oldest modification time first,
     ``files_per_batch`` files per micro-batch (so with 1, every micro-batch is
-    exactly one file and batch numbers follow file time).
+    exactly one file and batch numbers follow file time). Large files are split
+    across tasks like any text input.
     """
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
     )
-    return _split_lines(files)
+    return _raw_lines(lines)
 
 
 def count_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,16 +200,14 @@ def write_batch_lines(lines: DataFrame, root: str, batch_id: int, order: list[Co
 
 def read_batch_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read result folders back: batch_id, pos (1-based line in its file), value, file."""
-    files = spark.read.format("text").option("wholetext", True).load(root)
-    lines = files.select(
-        F.col("batch_id").cast("long").alias("batch_id"),
-        F.col("_metadata.file_path").alias("file"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "value"),
-    )
-    # The text writer ends every line with a newline, so the last element is
-    # empty; result lines themselves are never empty.
+    lines = number_lines(_raw_lines(spark.read.format("text").option("lineSep", "\n").load(root)))
+    # Every written line ends with a newline, so each file also yields an empty
+    # last line; result lines themselves are never empty.
     return lines.where(F.col("value") != "").select(
-        "batch_id", (F.col("_pos") + 1).cast("int").alias("pos"), "value", "file"
+        F.regexp_extract("file_path", r"batch_id(?:=|%3D)(-?[0-9]+)", 1).cast("long").alias("batch_id"),
+        F.col("line_no").alias("pos"),
+        "value",
+        F.col("file_path").alias("file"),
     )
 
 

@@ -24,6 +24,7 @@ from tallyspark.functions.parsing import parse_fields
 from tallyspark.operators import ranking
 from tallyspark.operators.totals import sum_by
 from tallyspark.sources.files import (
+    number_lines,
     parse_pair_lines,
     read_batch_lines,
     watch_line_files,
@@ -229,7 +230,8 @@ def lines_capture_job(spark: SparkSession, paths: StreamPaths, files_per_batch:
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         (
-            lines.select("file_name", "line_no", "value")
+            number_lines(lines)
+            .select("file_name", "line_no", "value")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -160,3 +160,25 @@ def test_line_numbers_and_empty_last_line(spark, tmp_path):
     (folder / "part_1").write_text("a\n\nb\n")
     rows = sorted((r.line_no, r.value) for r in read_line_files(spark, str(folder)).collect())
     assert rows == [(1, "a"), (2, ""), (3, "b"), (4, "")]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    from tallyspark.sources.files import read_line_files
+
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f"CA,F,2010,N{i},{i}" if i % 7 else "" for i in range(1, 2001)]
+    (folder / "part_1").write_text("\n".join(lines))
+    (folder / "part_2").write_text("x\ny\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        df = read_line_files(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 4
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = sorted((r.file_name, r.line_no, r.value) for r in rows)
+    want = sorted([("part_1", i + 1, v) for i, v in enumerate(lines)] + [("part_2", 1, "x"), ("part_2", 2, "y"), ("part_2", 3, "")])
+    assert got == want
