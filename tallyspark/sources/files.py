@@ -28,25 +28,47 @@ _PAIR_LINE = r"^\((.*),(-?[0-9]+)\)$"
 # --- line files ------------------------------------------------------------------
 
 
-def _write_one(folder: str, name: str, body: str, mtime_ms: int | None) -> None:
-    target_local = local_path(folder)
-    tmp_name = f".{name}.{uuid.uuid4().hex}.tmp"
-    if target_local is not None:
-        os.makedirs(target_local, exist_ok=True)
-        tmp = os.path.join(target_local, tmp_name)
-        with open(tmp, "w", encoding="utf-8", newline="") as fh:
-            fh.write(body)
-        if mtime_ms is not None:
-            os.utime(tmp, ns=(mtime_ms * 1_000_000, mtime_ms * 1_000_000))
-        os.replace(tmp, os.path.join(target_local, name))
-        return
-    import pyarrow.fs as pafs
-
-    fs, root = pafs.FileSystem.from_uri(folder)
-    fs.create_dir(root, recursive=True)
-    with fs.open_output_stream(f"{root}/{tmp_name}") as out:
-        out.write(body.encode("utf-8"))
-    fs.move(f"{root}/{tmp_name}", f"{root}/{name}")
+class _FileSink:
+    """Sequential writer of one line file: hidden temporary name, renamed on close."""
+
+    def __init__(self, folder: str, name: str):
+        self.name = name
+        self.tmp_name = f".{name}.{uuid.uuid4().hex}.tmp"
+        self.local = local_path(folder)
+        self.lines = 0
+        self.first: str | None = None
+        self.last: str | None = None
+        if self.local is not None:
+            os.makedirs(self.local, exist_ok=True)
+            self.handle = open(os.path.join(self.local, self.tmp_name), "w", encoding="utf-8", newline="")
+        else:
+            import pyarrow.fs as pafs
+
+            self.fs, self.root = pafs.FileSystem.from_uri(folder)
+            self.fs.create_dir(self.root, recursive=True)
+            self.handle = self.fs.open_output_stream(f"{self.root}/{self.tmp_name}")
+
+    def write(self, values: list[str]) -> None:
+        if not values:
+            return
+        text = "\n".join(values)
+        if self.lines:
+            text = "\n" + text
+        if self.first is None:
+            self.first = values[0]
+        self.last = values[-1]
+        self.lines += len(values)
+        self.handle.write(text if self.local is not None else text.encode("utf-8"))
+
+    def close(self, mtime_ms: int | None) -> None:
+        self.handle.close()
+        if self.local is not None:
+            tmp = os.path.join(self.local, self.tmp_name)
+            if mtime_ms is not None:
+                os.utime(tmp, ns=(mtime_ms * 1_000_000, mtime_ms * 1_000_000))
+            os.replace(tmp, os.path.join(self.local, self.name))
+        else:
+            self.fs.move(f"{self.root}/{self.tmp_name}", f"{self.root}/{self.name}")
 
 
 def write_line_files(
@@ -59,27 +81,53 @@ def write_line_files(
 ) -> DataFrame:
     """Write each group of ``file_col`` as one text file ``<folder>/<file>``.
 
-    Lines are ordered by ``order_col`` and joined by ``\\n`` with no final newline.
-    Each file is written under a hidden temporary name and renamed when complete,
-    so a watching stream never sees a partial file (hidden names are ignored by
-    file sources), and a retried task simply rewrites the same file. When
-    ``mtime_ms_col`` is given, the file gets that modification time (POSIX paths).
-
-    Returns a lazy DataFrame ``(file, n_lines)``; the files are written when it is
-    evaluated, so evaluate it once (e.g. ``checkpoint()`` or a write).
+    Rows are hash-partitioned by file and sorted by (file, ``order_col``) inside
+    each task; a task then streams its rows into one open file after another,
+    Arrow batch by Arrow batch, so no file is ever held in memory whole. Lines are
+    joined by ``\\n`` with no final newline. Each file is written under a hidden
+    temporary name and renamed when complete, so a watching stream never sees a
+    partial file (file sources skip hidden names) and a retried task rewrites the
+    same file. When ``mtime_ms_col`` is given, the file gets that modification time
+    (POSIX paths).
+
+    Returns a lazy DataFrame ``(file, n_lines, first_line, last_line)``; the
+    files are written when it is evaluated, so evaluate it once.
     """
     cols = [file_col, order_col, value_col] + ([mtime_ms_col] if mtime_ms_col else [])
     target = folder.rstrip("/")
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable")
-        name = str(pdf[file_col].iloc[0])
-        body = "\n".join("" if v is None else str(v) for v in pdf[value_col].tolist())
-        mtime = int(pdf[mtime_ms_col].iloc[0]) if mtime_ms_col else None
-        _write_one(target, name, body, mtime)
-        return pd.DataFrame({"file": [name], "n_lines": [len(pdf)]})
-
-    return lines.select(*cols).groupBy(file_col).applyInPandas(write_group, "file string, n_lines long")
+    n_parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
+
+    def write_partition(batches):
+        sink: _FileSink | None = None
+        mtime: int | None = None
+        done = []
+
+        def finish():
+            sink.close(mtime)
+            done.append((sink.name, sink.lines, sink.first, sink.last))
+
+        for pdf in batches:
+            names = pdf[file_col].astype(str).to_numpy()
+            values = pdf[value_col].fillna("").astype(str).tolist()
+            stamps = pdf[mtime_ms_col].to_numpy() if mtime_ms_col else None
+            start = 0
+            while start < len(names):
+                stop = start
+                while stop < len(names) and names[stop] == names[start]:
+                    stop += 1
+                if sink is None or sink.name != names[start]:
+                    if sink is not None:
+                        finish()
+                    sink = _FileSink(target, names[start])
+                    mtime = int(stamps[start]) if stamps is not None else None
+                sink.write(values[start:stop])
+                start = stop
+        if sink is not None:
+            finish()
+        yield pd.DataFrame(done, columns=["file", "n_lines", "first_line", "last_line"])
+
+    placed = lines.select(*cols).repartition(n_parts, file_col).sortWithinPartitions(file_col, order_col)
+    return placed.mapInPandas(write_partition, "file string, n_lines long, first_line string, last_line string")
 
 
 def _raw_lines(lines: DataFrame) -> DataFrame:
