@@ -88,3 +88,19 @@ def test_gender_partitioned_sums_before_spreading(spark, small_dir):
     assert "HashAggregate" in plan[first_exchange:], plan
     assert "PythonUDF" not in plan
     assert df.where(F.col("share").isNotNull()).count() > 0
+
+
+def test_partitioned_sums_keep_each_key_in_one_partition(spark, small_dir):
+    from tallyspark.plans import history
+
+    for fn, key in ((history.count_by_year_partitioned, "year"), (history.count_by_gender_partitioned, "gender")):
+        for n in (3, 12):
+            df = fn(spark, small_dir, n)
+            assert df.rdd.getNumPartitions() == n
+            parts = df.rdd.glom().collect()
+            seen = {}
+            for i, part in enumerate(parts):
+                for r in part:
+                    assert seen.setdefault(r[key], i) == i
+            plain = {r[key]: r.total for r in (history.count_by_year if key == "year" else history.count_by_gender)(spark, small_dir).collect()}
+            assert {r[key]: r.total for p in parts for r in p} == plain
