@@ -93,3 +93,15 @@ def test_latency_percentiles_rank_bound(spark, mid_dir):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(v) if x == have]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
+
+
+def test_birth_year_model_no_worse_than_mean(spark, mid_dir):
+    out = models.birth_year_from_name_model(spark, mid_dir)
+    mean = out.where(~F.col("held_out")).agg(F.avg("mean_year")).first()[0]
+    held = out.where("held_out")
+    mae, base = held.agg(
+        F.avg(F.abs(F.col("mean_year") - F.col("predicted_year"))),
+        F.avg(F.abs(F.col("mean_year") - F.lit(mean))),
+    ).first()
+    assert mae <= 1.1 * base
+    assert out.where(F.col("predicted_decade") != (F.floor(F.col("predicted_year") / 10) * 10)).count() == 0

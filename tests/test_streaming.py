@@ -182,3 +182,28 @@ def test_line_numbers_across_splits(spark, tmp_path):
     got = sorted((r.file_name, r.line_no, r.value) for r in rows)
     want = sorted([("part_1", i + 1, v) for i, v in enumerate(lines)] + [("part_2", 1, "x"), ("part_2", 2, "y"), ("part_2", 3, "")])
     assert got == want
+
+
+def test_sweep_measures_every_candidate(spark, paths):
+    from tallyspark.streaming import sweep
+
+    candidates = spark.createDataFrame(
+        [("fast", "countByName", 100, "NONE", None, 60_000, True, True),
+         ("sorted", "countByNameSortByNumber", 200, "MEMORY_ONLY", 4, 60_000, True, True)],
+        "config string, operation string, interval_ms int, persistence string, partitions int, "
+        "timeout_ms long, checkpoint_clean boolean, output_clean boolean",
+    )
+    out = {r.config: r for r in sweep.sweep(spark, paths.input_dir, candidates).collect()}
+    assert set(out) == {"fast", "sorted"}
+    assert all(r.n_batches == len(BATCHES) for r in out.values())
+    assert all(r.rows_per_s > 0 for r in out.values())
+    best = max(out.values(), key=lambda r: (r.rows_per_s, -ord(r.config[0])))
+    assert [r.config for r in out.values() if r.best] == [best.config]
+
+
+def test_configured_run_refuses_invalid_settings(spark, paths):
+    from tallyspark.streaming.settings import StreamSettings
+
+    with pytest.raises(ValueError):
+        jobs.operation_job(spark, paths, StreamSettings("bad", "countbyname", 1000))
+    assert not os.path.exists(paths.checkpoint_dir)
