@@ -104,3 +104,22 @@ def test_partitioned_sums_keep_each_key_in_one_partition(spark, small_dir):
                     assert seen.setdefault(r[key], i) == i
             plain = {r[key]: r.total for r in (history.count_by_year if key == "year" else history.count_by_gender)(spark, small_dir).collect()}
             assert {r[key]: r.total for p in parts for r in p} == plain
+
+
+def test_count_text_lines_matches_written_feed(spark, small_dir, tmp_path):
+    from tallyspark.sources.files import count_text_lines, write_line_files
+    from tallyspark.sources.tables import name_feed
+
+    feed = name_feed(spark, small_dir)
+    folder = str(tmp_path / "feed")
+    written = write_line_files(feed, folder, "file_name", "line_no", "value").collect()
+    row = count_text_lines(spark, folder).first()
+    assert row.n_lines == feed.count() == sum(r.n_lines for r in written)
+    assert row.n_files == feed.select("file_name").distinct().count() == len(os.listdir(folder))
+
+
+def test_command_line_lists_jobs():
+    from tallyspark.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert {"most_common_names", "throughput_report", "chunk_table", "name_trend"} <= set(jobs)
