@@ -170,15 +170,26 @@ def cumulative_job(
     timeout_ms: int | None = None,
     drain: bool = False,
     files_per_batch: int = 1,
+    stop_after_batch: int | None = None,
 ) -> list[dict]:
     """Watch ``paths.input_dir``, keep running totals per name, write ``operation``
-    of the full totals after every micro-batch. ``keep`` filters parsed records."""
+    of the full totals after every micro-batch. ``keep`` filters parsed records;
+    ``stop_after_batch`` stops the run once that batch is committed."""
     records = _records(observed_lines(spark, paths.input_dir, files_per_batch))
     if keep is not None:
         records = keep(records)
     totals = running_totals(records)
     handler = cumulative_writer(operation, paths.output_dir)
-    return run_stream(totals, handler, paths.checkpoint_dir, "complete", interval_ms, timeout_ms, drain)
+    return run_stream(
+        totals,
+        handler,
+        paths.checkpoint_dir,
+        "complete",
+        interval_ms,
+        timeout_ms,
+        drain,
+        stop_after_batch=stop_after_batch,
+    )
 
 
 def operation_job(

@@ -10,6 +10,11 @@ failure rewrites its own output. Runs are bounded in one of three ways:
 * ``interval_ms`` and ``drain=True``: a processing-time trigger that stops once
   every file present has been processed (used to measure a configuration).
 
+Any of these can also stop after a chosen batch (``stop_after_batch``): the next
+batch is refused before any of its data is read or written, so it stays planned
+but uncommitted, and the query ends. Restarted on the same checkpoint, the stream
+runs that batch with the same input and carries on.
+
 The query is always stopped in ``finally`` and a failed batch fails the job.
 """
 
@@ -19,10 +24,14 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.sources.storage import scratch_path
 
+# Message of the refusal that ends a run after its chosen last batch.
+_STOP_MARK = "stopping after batch"
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -51,10 +60,19 @@ def run_stream(
     timeout_ms: int | None = None,
     drain: bool = False,
     query_name: str | None = None,
+    stop_after_batch: int | None = None,
 ) -> list[dict]:
     """Run ``stream`` into ``on_batch`` until its bound; return the progress records."""
+    handler = on_batch
+    if stop_after_batch is not None:
+
+        def handler(df: DataFrame, batch_id: int) -> None:
+            if batch_id > stop_after_batch:
+                raise RuntimeError(f"{_STOP_MARK} {stop_after_batch}")
+            on_batch(df, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode(output_mode)
     )
@@ -66,21 +84,27 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
     query = writer.start()
     try:
-        if interval_ms is None:
-            query.awaitTermination()
-        elif drain:
-            _await_drained(query, timeout_ms)
-        elif timeout_ms is not None:
-            query.awaitTermination(timeout_ms / 1000.0)
-        else:
-            query.awaitTermination()
+        _await_bound(query, interval_ms, timeout_ms, drain)
+    except StreamingQueryException:
+        pass  # the failure is examined below, after the query has ended
     finally:
         if query.isActive:
             query.stop()
     error = query.exception()
-    if error is not None:
+    if error is not None and not (stop_after_batch is not None and _STOP_MARK in str(error)):
         raise RuntimeError(f"stream {query_name or query.id} failed: {error}")
-    return list(query.recentProgress)
+    return [p for p in query.recentProgress if stop_after_batch is None or p["batchId"] <= stop_after_batch]
+
+
+def _await_bound(query, interval_ms: int | None, timeout_ms: int | None, drain: bool) -> None:
+    if interval_ms is None:
+        query.awaitTermination()
+    elif drain:
+        _await_drained(query, timeout_ms)
+    elif timeout_ms is not None:
+        query.awaitTermination(timeout_ms / 1000.0)
+    else:
+        query.awaitTermination()
 
 
 def _await_drained(query, timeout_ms: int | None, poll_s: float = 0.2) -> None:

@@ -207,3 +207,11 @@ def test_configured_run_refuses_invalid_settings(spark, paths):
     with pytest.raises(ValueError):
         jobs.operation_job(spark, paths, StreamSettings("bad", "countbyname", 1000))
     assert not os.path.exists(paths.checkpoint_dir)
+
+
+def test_stop_after_batch_then_resume(spark, paths):
+    first = jobs.cumulative_job(spark, paths, jobs.all_totals, stop_after_batch=0)
+    assert max(p["batchId"] for p in first) >= 0
+    assert by_batch(jobs.read_totals(spark, paths.output_dir))[0] == RUNNING[0]
+    jobs.cumulative_job(spark, paths, jobs.all_totals)
+    assert by_batch(jobs.read_totals(spark, paths.output_dir)) == RUNNING
