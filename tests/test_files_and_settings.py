@@ -123,3 +123,14 @@ def test_command_line_lists_jobs():
 
     jobs = available_jobs()
     assert {"most_common_names", "throughput_report", "chunk_table", "name_trend"} <= set(jobs)
+
+
+def test_no_row_at_a_time_python_in_batch_jobs(spark, small_dir):
+    from tallyspark.__main__ import available_jobs
+
+    skip = {"chunk_table", "batch_text_sink", "single_file_output", "count_by_name_without_replays"}
+    for name, fn in sorted(available_jobs().items()):
+        if name in skip or name.endswith("_model"):
+            continue
+        plan = fn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name

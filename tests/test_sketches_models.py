@@ -105,3 +105,14 @@ def test_birth_year_model_no_worse_than_mean(spark, mid_dir):
     ).first()
     assert mae <= 1.1 * base
     assert out.where(F.col("predicted_decade") != (F.floor(F.col("predicted_year") / 10) * 10)).count() == 0
+
+
+def test_throughput_model_suggests_one_unmeasured_setting_per_operation(spark, small_dir):
+    out = models.throughput_model(spark, small_dir)
+    suggested = out.where("suggested").collect()
+    ops = {r.operation for r in out.where(~F.col("measured")).select("operation").distinct().collect()}
+    assert sorted(r.operation for r in suggested) == sorted(ops)
+    for r in suggested:
+        assert not r.measured
+        top = out.where((F.col("operation") == r.operation) & ~F.col("measured")).agg(F.max("predicted_rows_per_s")).first()[0]
+        assert r.predicted_rows_per_s == top
