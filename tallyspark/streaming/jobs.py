@@ -13,9 +13,10 @@ Every job writes each batch as a single text file of ``(key,total)`` lines in
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.formatting import pair_line
@@ -33,6 +34,8 @@ from tallyspark.sources.files import (
 from tallyspark.streaming.runner import StreamPaths, run_stream
 from tallyspark.streaming.settings import DEFAULT_PARTITIONS, StreamSettings, storage_level
 
+log = logging.getLogger(__name__)
+
 # Partition count the partitioned top list spreads names over.
 TOP_LIST_PARTITIONS = 10
 
@@ -88,16 +91,27 @@ def per_batch_writer(
     operation: BatchOperation, output_dir: str, persistence: str = "NONE"
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler: parse, keep the records at ``persistence``, run
-    ``operation``, write the batch's single ordered file, release the records."""
+    ``operation``, write the batch's single ordered file, release the records.
+
+    Accepted and rejected line counts are observed during the same pass as the
+    write (no extra job) and logged per batch."""
     level = storage_level(persistence)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        records = _records(lines)
+        counts = Observation(f"lines_{batch_id}")
+        parsed = parse_fields(lines, "value").observe(
+            counts,
+            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
+            F.count("reason").alias("rejected"),
+        )
+        records = parsed.where(F.col("reason").isNull()).drop("reason")
         if level is not None:
             records = records.persist(level)
         try:
             result, order = operation(records)
             write_batch_lines(result.withColumn("value", pair_line("name", "total")), output_dir, batch_id, order)
+            seen = counts.get
+            log.info("batch %d: %s accepted, %s rejected lines", batch_id, seen.get("accepted"), seen.get("rejected"))
         finally:
             if level is not None:
                 records.unpersist()
