@@ -62,6 +62,8 @@ def test_running_totals_end_at_plain_totals(spark, rows):
         sub[(b, name)] += v
     df = spark.createDataFrame([(b, name, v) for (b, name), v in sub.items()], "batch_id long, name string, total long")
     out = {(r.batch_id, r.name): r.total for r in carry_forward_totals(df, n_batches).collect()}
+    tiny_blocks = {(r.batch_id, r.name): r.total for r in carry_forward_totals(df, n_batches, block_batches=2).collect()}
+    assert tiny_blocks == out
     expected = {}
     for b in range(n_batches):
         for name in {nm for (bb, nm) in sub if bb <= b}:
