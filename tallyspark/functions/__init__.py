@@ -2,6 +2,7 @@
 
 from tallyspark.functions.formatting import pair_line
 from tallyspark.functions.hashing import java_string_hash, name_bucket
+from tallyspark.functions.names import fold_name, strip_marks
 from tallyspark.functions.parsing import (
     RECORD_COLUMNS,
     parse_fields,
@@ -11,10 +12,12 @@ from tallyspark.functions.parsing import (
 
 __all__ = [
     "RECORD_COLUMNS",
+    "fold_name",
     "java_string_hash",
     "name_bucket",
     "pair_line",
     "parse_fields",
     "strip_controls",
+    "strip_marks",
     "to_int32",
 ]
