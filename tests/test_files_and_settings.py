@@ -129,8 +129,16 @@ def test_no_row_at_a_time_python_in_batch_jobs(spark, small_dir):
     from tallyspark.__main__ import available_jobs
 
     skip = {"chunk_table", "batch_text_sink", "single_file_output", "count_by_name_without_replays"}
+    # Jobs with an Arrow-batched Python step that Spark SQL cannot express (accent
+    # removal); it must run on aggregated rows, never on the raw records.
+    arrow_after_aggregate = {"name_similarity_groups"}
     for name, fn in sorted(available_jobs().items()):
         if name in skip or name.endswith("_model"):
             continue
         plan = fn(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert "BatchEvalPython" not in plan, name
+        if name in arrow_after_aggregate:
+            below = plan[plan.index("ArrowEvalPython"):]
+            assert "HashAggregate" in below, name
+        else:
+            assert "ArrowEvalPython" not in plan, name
