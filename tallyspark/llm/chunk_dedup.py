@@ -66,7 +66,7 @@ def chunk_ends(text: bytes) -> list[int]:
 
 def chunk_digests(text: bytes, ends: list[int]) -> list[int]:
     """A signed 64-bit digest for each chunk."""
-    digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+    digests = [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip([0, *ends][:-1], ends, strict=True)]
     return np.array(digests, dtype=np.uint64).view(np.int64).tolist()
 
 
@@ -93,7 +93,7 @@ def cut_repeats(text: bytes, elsewhere: set[int], min_words: int = MIN_WORDS) ->
                 kept.append(passage)
             run.clear()
 
-    for a, b, digest in zip([0, *ends[:-1]], ends, digests, strict=True):
+    for a, b, digest in zip([0, *ends][:-1], ends, digests, strict=True):
         if digest in elsewhere or digest in seen:
             run.append((a, b, digest))
         else:
