@@ -145,15 +145,15 @@ class ByteEncoder:
         """Token ids of each text, as packed little-endian 32-bit numbers."""
         split = [self.split(t) for t in texts]
         pieces = set().union(*split)
-        new = pieces - self.cache.keys()
+        new = pieces.difference(self.cache)
         if len(self.cache) + len(new) > CACHE_PIECES:
             self.cache.clear()
             new = pieces
         whole = {p: self.ranks.get(p.encode()) for p in new}
         self.cache.update({p: rank.to_bytes(4, "little") for p, rank in whole.items() if rank is not None})
         self._learn([p for p, rank in whole.items() if rank is None])
-        known = self.cache
-        return [b"".join([known[p] for p in pieces]) for pieces in split]
+        near = {p: self.cache[p] for p in pieces}  # small enough to stay in the processor's cache
+        return [b"".join(map(near.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""

@@ -256,7 +256,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         def learn(texts: list[list[bytes]]) -> None:
             nonlocal columns
             distinct = set().union(*texts) | {b""}
-            new = list(distinct - place.keys())
+            new = list(distinct.difference(place))
             if len(place) + len(new) > MEMORY_WORDS:
                 place.clear()
                 columns = tuple(c[:0] for c in columns)

@@ -78,7 +78,7 @@ class WordTokenizer:
             core = word.rstrip(self.PUNCTUATION)
             if len(core) < len(word) and core.isalpha():
                 tails[word] = core, word[len(core) :]
-        missing = (words - tails.keys()).union(*tails.values()) - known.keys()
+        missing = words.difference(tails).union(*tails.values()).difference(known)
         for word in missing:
             if word.isalpha():  # for bytes: ASCII letters only, which the model sees as they are
                 known[word] = pack(f"<{len(found := self.model.tokenize(word.decode()))}I", *[t.id for t in found])
@@ -94,13 +94,14 @@ class WordTokenizer:
         split = [t.lower().split() for t in texts]  # for bytes, both touch ASCII only
         known = self.cache
         words = set().union(*split)
-        new = words - known.keys()
+        new = words.difference(known)
         if len(known) + len(new) > self.cache_words:
             known.clear()
             new = words
         if new:
             self._learn_all(new)
-        return [b"".join([known[w] for w in words]) for words in split]
+        near = {w: known[w] for w in words}  # small enough to stay in the processor's cache
+        return [b"".join(map(near.__getitem__, words)) for words in split]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
