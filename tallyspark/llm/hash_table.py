@@ -31,8 +31,17 @@ class HashTable:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(self.shift)).astype(np.int64)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        slot, found = self._slots(keys), np.full(keys.shape, self.missing)
-        for step in range(self.probes):
-            hit = self.keys[slot + step] == keys
-            found[hit] = self.values[slot + step][hit]
-        return found
+        flat = keys.ravel()
+        slot = self._slots(flat)
+        there = self.keys[slot]
+        found = np.where(there == flat, self.values[slot], self.missing)
+        # Only keys that met another key in their slot have to look further.
+        rest = np.flatnonzero((there != flat) & (there != _FREE))
+        for step in range(1, self.probes):
+            if not len(rest):
+                break
+            there = self.keys[slot[rest] + step]
+            hit = there == flat[rest]
+            found[rest[hit]] = self.values[slot[rest[hit]] + step]
+            rest = rest[~hit & (there != _FREE)]
+        return found.reshape(keys.shape)

@@ -153,6 +153,7 @@ def expected_counts(lattice: Lattice, scores: Scores, words: list[bytes], times:
         total = np.stack(forward, axis=1)[np.arange(n), lengths]
         backward = [np.full(n, -np.inf)] * (width + 1)
         amount = np.log(times[group])
+        places, amounts = [], []
         for i in range(width, -1, -1):
             terms = [backward[i + k] + weights[k - 1][:, i] for k in range(1, min(width - i, len(weights)) + 1)]
             if i < width:
@@ -165,13 +166,14 @@ def expected_counts(lattice: Lattice, scores: Scores, words: list[bytes], times:
             backward[i] = here
             base = forward[i] - total + amount
             for k in range(1, min(width - i, len(weights)) + 1):
-                used = np.exp(np.minimum(base + weights[k - 1][:, i] + backward[i + k], 700))
-                pieces += np.bincount(found[k - 1][:, i], used, len(pieces))
+                places.append(found[k - 1][:, i])
+                amounts.append(base + weights[k - 1][:, i] + backward[i + k])
             if i < width:
                 used = np.exp(np.minimum(base + bytewise[:, i] + backward[i + 1], 700))
                 distinct, where = np.unique(chars[:, i], return_inverse=True)
                 for c, x in zip(distinct, np.bincount(where, used), strict=True):
                     np.add.at(single, list(chr(int(c)).encode()), x)
+        pieces += np.bincount(np.concatenate(places), np.exp(np.minimum(np.concatenate(amounts), 700)), len(pieces))
     return pieces[:-1], single
 
 
@@ -270,11 +272,12 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
         for texts in batches:
             rows = []
-            for at in range(0, len(texts), 256):
-                split = [[*(t or b"").lower().split(), b""] for t in texts[at : at + 256].cast(pa.binary()).to_pylist()]
+            for at in range(0, len(texts), 1024):
+                split = [[*(t or b"").lower().split(), b""] for t in texts[at : at + 1024].cast(pa.binary()).to_pylist()]
                 learn(split)
+                near = {w: place[w] for w in set().union(*split)}  # small enough to stay in the processor's cache
                 for tokens in split:
-                    where = np.fromiter(map(place.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+                    where = np.fromiter(map(near.__getitem__, tokens), dtype=np.int64, count=len(tokens))
                     common = columns[2][where]
                     rare = common == len(hashes)
                     rows.append((len(tokens), len(tokens) - int(rare.sum()), log_count[common].sum(), columns[0][where].sum(), columns[1][where[rare]]))
