@@ -24,15 +24,15 @@ BAD_YEAR = "bad_year"
 BAD_NUMBER = "bad_number"
 REJECT_REASONS = [TOO_FEW_FIELDS, BAD_YEAR, BAD_NUMBER]
 
-# Leading or trailing runs of U+0000-U+0020 (Java regex, \z is the true end).
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# The characters U+0000-U+0020.
+_CONTROLS = "".join(map(chr, range(0x21)))
 # Optional sign and one or more ASCII digits, nothing else.
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def strip_controls(col: Column) -> Column:
     """Remove leading and trailing characters U+0000-U+0020 (tabs and controls too)."""
-    return F.regexp_replace(col, _CONTROL_EDGES, "")
+    return F.btrim(col, F.lit(_CONTROLS))
 
 
 def to_int32(col: Column) -> Column:

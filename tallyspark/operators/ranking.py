@@ -86,3 +86,10 @@ def semi_join_top(totals: DataFrame, k: int = TOP_K) -> DataFrame:
     rows, so broadcasting it is bounded by ``k``, never by the data."""
     keys = top_k(totals, k).select("name")
     return totals.join(F.broadcast(keys), "name", "left_semi")
+
+
+def ranks_in_year(totals: DataFrame) -> DataFrame:
+    """(year, total, rank) for each distinct total of a year: 1 + the names with a larger one."""
+    sizes = totals.groupBy("year", "total").agg(F.count(F.lit(1)).alias("_names"))
+    larger = Window.partitionBy("year").orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("year", "total", (F.coalesce(F.sum("_names").over(larger), F.lit(0)) + 1).cast("long").alias("rank"))

@@ -7,7 +7,7 @@ from the byte offsets of the splits.
 
 Result folders hold one folder per micro-batch, ``<root>/batch_id=<n>/``, with a
 single text file of ``(key,total)`` lines. A batch written again replaces its own
-folder only (dynamic partition overwrite), so a retried batch never duplicates.
+folder only, also when it has no rows any more, so a retried batch never duplicates.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.sources.storage import local_path
+from tallyspark.sources.storage import local_path, qualified_path
 
 # Output line layout of the result sinks: "(" key "," total ")".
-_PAIR_LINE = r"^\((.*),(-?[0-9]+)\)$"
+_PAIR_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
 
 
 # --- line files ------------------------------------------------------------------
@@ -94,7 +94,7 @@ def write_line_files(
     files are written when it is evaluated, so evaluate it once.
     """
     cols = [file_col, order_col, value_col] + ([mtime_ms_col] if mtime_ms_col else [])
-    target = folder.rstrip("/")
+    target = qualified_path(lines.sparkSession, folder).rstrip("/")
     n_parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
 
     def write_partition(batches):
@@ -148,8 +148,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     A large file is read as several splits in several tasks. Each split's lines
     are counted, each file's splits are ordered by their byte offset, and a line's
     number is the lines of the earlier splits plus its index in its own split.
-    The table of splits is bounded by the number of input partitions, so it is
-    broadcast. A file whose size shows a final newline gets its empty last line
+    The table of splits has a row for each file at least, so how it is joined is left to
+    Spark. A file whose size shows a final newline gets its empty last line
     back (the line reader does not emit it). Returns file_name, line_no, value,
     written_at, file_path.
     """
@@ -164,7 +164,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = F.broadcast(blocks.select("_path", "_block", "_offset", "_first"))
+    offsets = blocks.select("_path", "_block", "_offset", "_first")
     numbered = tagged.join(offsets, ["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
@@ -228,22 +228,19 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch_lines(lines: DataFrame, root: str, batch_id: int, order: list[Column] | None = None) -> None:
-    """Write one batch's ``value`` lines as a single text file in ``batch_id=<n>``.
+def write_batch_lines(
+    lines: DataFrame, root: str, batch_id: int, order: list[Column] | None = None, single_file: bool = True
+) -> None:
+    """Write one batch's ``value`` lines as text in ``batch_id=<n>``, replacing that folder.
 
-    All rows go to one task, then are sorted there, so the single file keeps the
-    requested order. Only this batch's folder is replaced.
+    For a single file all rows go to one task and are sorted there, so the file keeps
+    the requested order. Without ``single_file`` every task writes what it has.
     """
-    single = lines.select("value").repartition(1)
+    if single_file:
+        lines = lines.repartition(1)
     if order:
-        single = lines.repartition(1).sortWithinPartitions(*order).select("value")
-    (
-        single.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .text(root)
-    )
+        lines = lines.sortWithinPartitions(*order)
+    lines.select("value").write.mode("overwrite").text(batch_folder(root, batch_id))
 
 
 def read_batch_lines(spark: SparkSession, root: str) -> DataFrame:

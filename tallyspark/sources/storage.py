@@ -40,6 +40,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system it belongs to.
+
+    A path without one is on the cluster's default file system, which every task can
+    reach, and not on the local disk of whichever machine runs a task.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path for ``file:`` or scheme-less paths, else None."""
     if path.startswith("file://"):

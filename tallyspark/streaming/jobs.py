@@ -142,11 +142,25 @@ def all_totals(totals: DataFrame) -> DataFrame:
     return totals
 
 
-def cumulative_writer(operation: CumulativeOperation, output_dir: str) -> Callable[[DataFrame, int], None]:
+def cumulative_writer(
+    operation: CumulativeOperation, output_dir: str, persistence: str = "NONE"
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler: keep the running totals at ``persistence`` while
+    ``operation`` ranks them, and write its rows. A ranked list is one ordered file;
+    the totals themselves are written by all tasks that hold some."""
+    level = storage_level(persistence)
+
     def handle(totals: DataFrame, batch_id: int) -> None:
-        rows = operation(totals)
-        order = [F.col("pos").asc()] if "pos" in rows.columns else None
-        write_batch_lines(rows.withColumn("value", pair_line("name", "total")), output_dir, batch_id, order)
+        if level is not None:
+            totals = totals.persist(level)
+        try:
+            rows = operation(totals)
+            order = [F.col("pos").asc()] if "pos" in rows.columns else None
+            lines = rows.withColumn("value", pair_line("name", "total"))
+            write_batch_lines(lines, output_dir, batch_id, order, single_file=order is not None)
+        finally:
+            if level is not None:
+                totals.unpersist()
 
     return handle
 
@@ -185,6 +199,7 @@ def cumulative_job(
     drain: bool = False,
     files_per_batch: int = 1,
     stop_after_batch: int | None = None,
+    persistence: str = "NONE",
 ) -> list[dict]:
     """Watch ``paths.input_dir``, keep running totals per name, write ``operation``
     of the full totals after every micro-batch. ``keep`` filters parsed records;
@@ -193,7 +208,7 @@ def cumulative_job(
     if keep is not None:
         records = keep(records)
     totals = running_totals(records)
-    handler = cumulative_writer(operation, paths.output_dir)
+    handler = cumulative_writer(operation, paths.output_dir, persistence)
     return run_stream(
         totals,
         handler,
@@ -206,14 +221,10 @@ def cumulative_job(
     )
 
 
-def operation_job(
-    spark: SparkSession, paths: StreamPaths, settings: StreamSettings, drain: bool = False, until_caught_up: bool = False
-) -> list[dict]:
+def operation_job(spark: SparkSession, paths: StreamPaths, settings: StreamSettings, drain: bool = False) -> list[dict]:
     """Run the operation a checked configuration names, with its interval, storage
-    level, partition count and run length. ``until_caught_up`` replaces the
-    processing-time trigger by ``availableNow``."""
-    interval = None if until_caught_up else settings.interval_ms
-    common = dict(interval_ms=interval, timeout_ms=settings.timeout_ms, drain=drain)
+    level, partition count and run length."""
+    common = dict(interval_ms=settings.interval_ms, timeout_ms=settings.timeout_ms, drain=drain)
     op = settings.operation
     if op == "countByName":
         return per_batch_job(spark, paths, count_by_name, settings.persistence, **common)
@@ -225,9 +236,9 @@ def operation_job(
     if op == "countByNameSortByNumber":
         return per_batch_job(spark, paths, count_by_name_by_total, settings.persistence, **common)
     if op == "top100Names":
-        return cumulative_job(spark, paths, top_names(), **common)
+        return cumulative_job(spark, paths, top_names(), persistence=settings.persistence, **common)
     if op == "top100NamesWithPartitionSort":
-        return cumulative_job(spark, paths, top_names_partitioned(), **common)
+        return cumulative_job(spark, paths, top_names_partitioned(), persistence=settings.persistence, **common)
     raise ValueError(f"unknown operation {op!r}")
 
 

@@ -31,6 +31,7 @@ from tallyspark.sources.storage import scratch_path
 
 # Message of the refusal that ends a run after its chosen last batch.
 _STOP_MARK = "stopping after batch"
+_RECORDS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ def run_stream(
     stop_after_batch: int | None = None,
 ) -> list[dict]:
     """Run ``stream`` into ``on_batch`` until its bound; return the progress records."""
+    spark = stream.sparkSession
     handler = on_batch
     if stop_after_batch is not None:
 
@@ -82,14 +84,19 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
-    query = writer.start()
+    # By default a stream keeps only its last hundred progress records.
+    kept = spark.conf.get(_RECORDS_KEPT)
+    spark.conf.set(_RECORDS_KEPT, str(2**31 - 1))
+    query = None
     try:
+        query = writer.start()
         _await_bound(query, interval_ms, timeout_ms, drain)
     except StreamingQueryException:
         pass  # the failure is examined below, after the query has ended
     finally:
-        if query.isActive:
+        if query is not None and query.isActive:
             query.stop()
+        spark.conf.set(_RECORDS_KEPT, kept)
     error = query.exception()
     if error is not None and not (stop_after_batch is not None and _STOP_MARK in str(error)):
         raise RuntimeError(f"stream {query_name or query.id} failed: {error}")
