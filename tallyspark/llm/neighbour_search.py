@@ -178,7 +178,8 @@ def search(vectors: DataFrame, is_query: Column, k: int, sample: int = SAMPLE) -
     n = points.count()
     taken = points.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toPandas()["embedding"].tolist()
     parts = int(np.clip(n // VECTORS_PER_PART, 1, MAX_PARTS))
-    router = fit_router(np.array(taken, dtype=np.float64).reshape(len(taken), -1), parts, k)
+    width = len(taken[0]) if taken else 0
+    router = fit_router(np.array(taken, dtype=np.float64).reshape(len(taken), width), parts, k)
     parts = router.second.shape[1]
 
     asked = rows.where(is_query).join(points.select("embedding", "point"), "embedding").select("vec_id", "point", "embedding")

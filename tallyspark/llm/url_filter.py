@@ -83,8 +83,9 @@ def fit_characters(urls: DataFrame) -> DataFrame:
     counts = _strings(urls, "accepted").groupBy("string").agg(
         F.count_if("accepted").cast("double").alias("yes"), F.count_if(~F.col("accepted")).cast("double").alias("no")
     )
-    of_size = Window.partitionBy("size")
-    counts = counts.withColumn("size", F.length("string")).withColumns({"all_yes": F.sum("yes").over(of_size), "all_no": F.sum("no").over(of_size)})
+    counts = saved(counts.withColumn("size", F.length("string")))
+    sums = counts.groupBy("size").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+    counts = counts.join(F.broadcast(sums), "size")  # one row for each length
     frequent = (F.col("yes") + F.col("no")) * RESOLUTION >= F.col("all_yes") + F.col("all_no")
     known = saved(counts.where(frequent & (F.col("all_yes") > 0) & (F.col("all_no") > 0)).select("string", "size", "yes", "no"))
 
