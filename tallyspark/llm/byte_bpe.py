@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONGEST_ROW = 256
 # Cells of the largest matrix, and pieces that a Python worker remembers.
 CELLS = 2_000_000
-CACHE_PIECES = 600_000
+CACHE_PIECES = 400_000
 
 _NONE = np.int32(2**31 - 1)
 

@@ -12,7 +12,7 @@ class HashTable:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
         self.missing = np.int32(missing)
-        self.shift = 64 - max(16 * len(keys), 2).bit_length()
+        self.shift = 64 - max(4 * len(keys), 2).bit_length()
         # Free slots at the end take what probing pushes over the edge.
         size = (1 << (64 - self.shift)) + len(keys) + 1
         self.keys = np.full(size, _FREE)
