@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,6 @@ def write_line_files(
     """
     cols = [file_col, order_col, value_col] + ([mtime_ms_col] if mtime_ms_col else [])
     target = qualified_path(lines.sparkSession, folder).rstrip("/")
-    n_parts = max(1, lines.sparkSession.sparkContext.defaultParallelism)
 
     def write_partition(batches):
         sink: _FileSink | None = None
@@ -110,23 +110,21 @@ def write_line_files(
             names = pdf[file_col].astype(str).to_numpy()
             values = pdf[value_col].fillna("").astype(str).tolist()
             stamps = pdf[mtime_ms_col].to_numpy() if mtime_ms_col else None
-            start = 0
-            while start < len(names):
-                stop = start
-                while stop < len(names) and names[stop] == names[start]:
-                    stop += 1
+            borders = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1).tolist(), len(names)]
+            for start, stop in zip(borders, borders[1:]):
+                if start == stop:
+                    continue  # a batch without rows
                 if sink is None or sink.name != names[start]:
                     if sink is not None:
                         finish()
                     sink = _FileSink(target, names[start])
                     mtime = int(stamps[start]) if stamps is not None else None
                 sink.write(values[start:stop])
-                start = stop
         if sink is not None:
             finish()
         yield pd.DataFrame(done, columns=["file", "n_lines", "first_line", "last_line"])
 
-    placed = lines.select(*cols).repartition(n_parts, file_col).sortWithinPartitions(file_col, order_col)
+    placed = lines.select(*cols).repartition(file_col).sortWithinPartitions(file_col, order_col)
     return placed.mapInPandas(write_partition, "file string, n_lines long, first_line string, last_line string")
 
 

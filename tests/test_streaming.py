@@ -136,14 +136,34 @@ def test_rejects_quarantine(spark, paths, tmp_path):
     assert by_batch(jobs.read_totals(spark, paths.output_dir)) == PER_BATCH
 
 
-def test_totals_table_upsert_is_idempotent(spark, paths, tmp_path):
+def test_totals_table_is_updated_in_place(spark, paths, tmp_path):
     table = str(tmp_path / "table")
     upsert.totals_upsert_job(spark, paths, table)
-    rows = {r.name: (r.total, r.first_batch, r.last_batch, r.n_batches) for r in upsert.latest_table(spark, table, 2).collect()}
-    assert rows == {"Ada": (22, 0, 1, 2), "Ben": (22, 0, 2, 2), "Sam": (18, 0, 2, 3), "Zoe": (30, 1, 2, 2)}
-    subtotals = spark.createDataFrame([("Zoe", 8), ("Ben", 10), ("Sam", 5)], "name string, total long")
-    again = upsert.merge_subtotals(upsert.latest_table(spark, table, 1), subtotals, 2)
-    assert {r.name: r.total for r in again.collect()} == {k: v[0] for k, v in rows.items()}
+
+    def rows():
+        return {r.name: (r.total, r.first_batch, r.last_batch, r.n_batches) for r in upsert.read_totals_table(spark, table).collect()}
+
+    want = {"Ada": (22, 0, 1, 2), "Ben": (22, 0, 2, 2), "Sam": (18, 0, 2, 3), "Zoe": (30, 1, 2, 2)}
+    assert rows() == want
+    last = spark.createDataFrame(list(PER_BATCH[2].items()), "name string, total long")
+    upsert.apply_batch(last, table, 2)  # a batch that runs again changes nothing
+    assert rows() == want
+    others = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("part=")}
+    for batch in range(3, 6):
+        upsert.apply_batch(spark.createDataFrame([("Ada", 1)], last.schema), table, batch)
+        upsert.apply_batch(last.limit(0), table, batch)
+    assert rows() == {**want, "Ada": (25, 0, 5, 5)}
+    now = {f: os.path.getmtime(os.path.join(table, f)) for f in os.listdir(table) if f.startswith("part=")}
+    assert len({int(f[5:]) // 2 for f in now if now[f] != others.get(f)}) == 1  # only Ada's bucket was written
+
+
+def test_totals_table_starts_with_a_batch_without_names(spark, tmp_path):
+    table = str(tmp_path / "table")
+    subtotals = spark.createDataFrame([("Ada", 1)], "name string, total long")
+    upsert.apply_batch(subtotals.limit(0), table, 0)
+    assert upsert.read_totals_table(spark, table).count() == 0
+    upsert.apply_batch(subtotals, table, 1)
+    assert [tuple(r) for r in upsert.read_totals_table(spark, table).collect()] == [("Ada", 1, 1, 1, 1)]
 
 
 def test_distinct_names_estimate(spark, paths):
