@@ -10,10 +10,11 @@ failure rewrites its own output. Runs are bounded in one of three ways:
 * ``interval_ms`` and ``drain=True``: a processing-time trigger that stops once
   every file present has been processed (used to measure a configuration).
 
-Any of these can also stop after a chosen batch (``stop_after_batch``): the next
-batch is refused before any of its data is read or written, so it stays planned
-but uncommitted, and the query ends. Restarted on the same checkpoint, the stream
-runs that batch with the same input and carries on.
+Any of these can also stop after a chosen batch (``stop_after_batch``). The batches then
+start at intervals, and the query is stopped while it waits for the next one, with the
+chosen batch committed. Should that batch outlast its interval, the next one is refused
+before any of its data is read or written. Restarted on the same checkpoint, the stream
+carries on with the next batch and the same input.
 
 The query is always stopped in ``finally`` and a failed batch fails the job.
 """
@@ -29,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.sources.storage import scratch_path
 
-# Message of the refusal that ends a run after its chosen last batch.
+# Between the starts of two batches, in a run that ends after a chosen one.
+_STOP_INTERVAL_MS = 5000
+# Message of the refusal that ends a run if its chosen last batch outlasts the interval.
 _STOP_MARK = "stopping after batch"
 _RECORDS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
@@ -67,6 +70,8 @@ def run_stream(
     spark = stream.sparkSession
     handler = on_batch
     if stop_after_batch is not None:
+        if interval_ms is None:
+            interval_ms, drain = _STOP_INTERVAL_MS, True
 
         def handler(df: DataFrame, batch_id: int) -> None:
             if batch_id > stop_after_batch:
@@ -90,7 +95,7 @@ def run_stream(
     query = None
     try:
         query = writer.start()
-        _await_bound(query, interval_ms, timeout_ms, drain)
+        _await_bound(query, interval_ms, timeout_ms, drain, stop_after_batch)
     except StreamingQueryException:
         pass  # the failure is examined below, after the query has ended
     finally:
@@ -103,25 +108,29 @@ def run_stream(
     return [p for p in query.recentProgress if stop_after_batch is None or p["batchId"] <= stop_after_batch]
 
 
-def _await_bound(query, interval_ms: int | None, timeout_ms: int | None, drain: bool) -> None:
+def _await_bound(query, interval_ms: int | None, timeout_ms: int | None, drain: bool, last_batch: int | None) -> None:
     if interval_ms is None:
         query.awaitTermination()
-    elif drain:
-        _await_drained(query, timeout_ms)
+    elif drain or last_batch is not None:
+        _await_done(query, timeout_ms, drain, last_batch)
     elif timeout_ms is not None:
         query.awaitTermination(timeout_ms / 1000.0)
     else:
         query.awaitTermination()
 
 
-def _await_drained(query, timeout_ms: int | None, poll_s: float = 0.2) -> None:
-    """Wait until the query has processed everything present (or the timeout)."""
+def _await_done(query, timeout_ms: int | None, drain: bool, last_batch: int | None, poll_s: float = 0.1) -> None:
+    """Wait until the last batch is committed, everything present is processed if the
+    query is to ``drain`` its input, or the time is up."""
     deadline = None if timeout_ms is None else time.monotonic() + timeout_ms / 1000.0
     while query.isActive:
         if query.awaitTermination(poll_s):
             return
-        status = query.status
-        if query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
-            return
+        progress, status = query.lastProgress, query.status
+        if progress is not None:
+            if last_batch is not None and progress["batchId"] >= last_batch and progress["numInputRows"]:
+                return
+            if drain and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                return
         if deadline is not None and time.monotonic() > deadline:
             return

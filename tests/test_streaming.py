@@ -231,7 +231,8 @@ def test_configured_run_refuses_invalid_settings(spark, paths):
 
 def test_stop_after_batch_then_resume(spark, paths):
     first = jobs.cumulative_job(spark, paths, jobs.all_totals, stop_after_batch=0)
-    assert max(p["batchId"] for p in first) >= 0
+    assert [p["batchId"] for p in first if p["numInputRows"]] == [0]
+    assert [f for f in os.listdir(os.path.join(paths.checkpoint_dir, "commits")) if f.isdigit()] == ["0"]
     assert by_batch(jobs.read_totals(spark, paths.output_dir))[0] == RUNNING[0]
     jobs.cumulative_job(spark, paths, jobs.all_totals)
     assert by_batch(jobs.read_totals(spark, paths.output_dir)) == RUNNING
