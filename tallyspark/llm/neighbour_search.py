@@ -198,21 +198,22 @@ def search(vectors: DataFrame, is_query: Column, k: int, sample: int = SAMPLE) -
     right = spread(placed, blocks, "block", query_blocks, "query_block").groupBy(*by)
 
     def ranked(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        names = ["query", "found", "score"]
+        names = ["query", "found", "first_id", "score"]
         if not queries.num_rows or not candidates.num_rows:
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=names)
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], names=names)
         q, c = _matrix(queries["embedding"]), _matrix(candidates["embedding"])
         ids, first = candidates["point"].to_numpy(), candidates["first_id"].to_numpy()
         near = nearest(q, c, k + 1 + SPARE)
         exact = np.stack([(c[at] * row).sum(axis=1) for at, row in zip(near, q, strict=True)])
         order = np.lexsort((first[near], -exact), axis=1)[:, : k + 1]
         near, exact = np.take_along_axis(near, order, axis=1), np.take_along_axis(exact, order, axis=1)
-        return pa.table([np.repeat(queries["point"].to_numpy(), near.shape[1]), ids[near].ravel(), exact.ravel()], names=names)
+        return pa.table([np.repeat(queries["point"].to_numpy(), near.shape[1]), ids[near].ravel(), first[near].ravel(), exact.ravel()], names=names)
 
-    found = left.cogroup(right).applyInArrow(ranked, "query long, found long, score double")
-    near = found.join(points.select(F.col("point").alias("found"), "ids"), "found")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
-    near = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).select("query", "score", F.explode("ids").alias("id"))
+    found = left.cogroup(right).applyInArrow(ranked, "query long, found long, first_id long, score double")
+    # The best of all parts are chosen before their ids are looked up.
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
+    near = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).select("query", "found", "score")
+    near = near.join(points.select(F.col("point").alias("found"), "ids"), "found").select("query", "score", F.explode("ids").alias("id"))
     results = near.groupBy("query").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "id"))), 1, k + 1).alias("near"))
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)
     answered = asked.select(F.col("vec_id").alias("query_id"), F.col("point").alias("query")).join(results, "query")
