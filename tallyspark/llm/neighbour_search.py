@@ -6,6 +6,9 @@ which parts a vector's neighbours lie in (Dong et al., "Learning Space Partition
 Nearest Neighbor Search", 2020). The classifier then places every vector of the table in
 its most probable part, and sends each query to as many of its most probable parts as
 the sample needs for a recall of ``TARGET``. There the exact inner products decide.
+Clustered vectors are best cut into many parts, of which a query needs few. Vectors
+without clusters have their neighbours in nearly all parts, so there few parts cost least;
+the sample decides between several numbers of parts.
 
 Equal vectors are searched once. Since ties go to the smaller id, only the smallest ids
 of equal vectors can be in a result, so a vector with very many copies costs no more
@@ -28,7 +31,10 @@ from pyspark.sql import functions as F
 from tallyspark.llm.frames import saved
 
 SAMPLE = 8192
-VECTORS_PER_PART, MAX_PARTS = 1000, 256
+# Numbers of parts to choose from, each at most one for so many vectors.
+PARTS, VECTORS_PER_PART = (16, 64, 256), 1000
+# Sorting and moving a result of a part costs as much as comparing so many vectors.
+RESULT_COST = 100
 TARGET = 0.97
 GRAPH_NEIGHBOURS = 20
 BLOCK, QUERY_BLOCK = 8192, 4096
@@ -132,6 +138,13 @@ def fit_router(sample: np.ndarray, parts: int, k: int, target: float = TARGET) -
     return router
 
 
+def cheapest_router(sample: np.ndarray, n: int, k: int) -> Router:
+    """The router that reaches the target over n vectors with the least work for a query."""
+    choices = sorted({int(np.clip(n // VECTORS_PER_PART, 1, parts)) for parts in PARTS})
+    routers = [fit_router(sample, parts, k) for parts in choices]
+    return min(routers, key=lambda r: r.probes * (n / r.second.shape[1] + RESULT_COST * (k + 1)))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -177,9 +190,8 @@ def search(vectors: DataFrame, is_query: Column, k: int, sample: int = SAMPLE) -
     points = saved(points.withColumn("point", F.monotonically_increasing_id()))
     n = points.count()
     taken = points.select("embedding").orderBy(F.xxhash64("embedding")).limit(sample).toPandas()["embedding"].tolist()
-    parts = int(np.clip(n // VECTORS_PER_PART, 1, MAX_PARTS))
     width = len(taken[0]) if taken else 0
-    router = fit_router(np.array(taken, dtype=np.float64).reshape(len(taken), width), parts, k)
+    router = cheapest_router(np.array(taken, dtype=np.float64).reshape(len(taken), width), n, k)
     parts = router.second.shape[1]
 
     asked = rows.where(is_query).join(points.select("embedding", "point"), "embedding").select("vec_id", "point", "embedding")

@@ -216,6 +216,16 @@ def test_learned_parts_reach_the_promised_recall(spark):
     assert hits >= 0.9 * 10 * 40
 
 
+def test_scattered_vectors_get_few_parts_and_clustered_ones_many():
+    r = np.random.default_rng(3)
+    scattered = r.normal(size=(2000, 64))
+    clustered = 3 * r.normal(size=(200, 64))[r.integers(0, 200, 2000)] + 0.1 * r.normal(size=(2000, 64))
+    few, many = (
+        neighbour_search.cheapest_router(x / np.linalg.norm(x, axis=1, keepdims=True), 70_000, 10).second.shape[1] for x in (scattered, clustered)
+    )
+    assert few == 16 < many
+
+
 # --- packing --------------------------------------------------------------------------
 
 
