@@ -40,6 +40,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def numbered_folder(spark: SparkSession, root: str, fresh: bool) -> str:
+    """The newest of the folders ``<root>/run-<n>``, or a new, empty one behind it.
+
+    A job that is to start clean takes a fresh one, so nothing is ever deleted.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    newest = max((int(n[4:]) for n in names if n.startswith("run-") and n[4:].isdecimal()), default=-1)
+    folder = f"{root.rstrip('/')}/run-{newest + 1 if fresh or newest < 0 else newest}"
+    files.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    return folder
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme of the file system it belongs to.
 

@@ -238,7 +238,7 @@ def operation_job(spark: SparkSession, paths: StreamPaths, settings: StreamSetti
     if op == "top100Names":
         return cumulative_job(spark, paths, top_names(), persistence=settings.persistence, **common)
     if op == "top100NamesWithPartitionSort":
-        return cumulative_job(spark, paths, top_names_partitioned(), persistence=settings.persistence, **common)
+        return cumulative_job(spark, paths, bucket_head(), persistence=settings.persistence, **common)
     raise ValueError(f"unknown operation {op!r}")
 
 

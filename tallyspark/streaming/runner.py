@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.sources.storage import scratch_path
+from tallyspark.sources.storage import numbered_folder, scratch_path
 
 # Between the starts of two batches, in a run that ends after a chosen one.
 _STOP_INTERVAL_MS = 5000
@@ -51,6 +51,13 @@ class StreamPaths:
         root = scratch_path(spark, label)
         return cls(input_dir, f"{root}/output", f"{root}/checkpoint")
 
+    @classmethod
+    def continued(
+        cls, spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, clean_output: bool, clean_checkpoint: bool
+    ) -> StreamPaths:
+        """The folders of the last run below the given ones; each that is to be clean is a new one."""
+        return cls(input_dir, numbered_folder(spark, output_dir, clean_output), numbered_folder(spark, checkpoint_dir, clean_checkpoint))
+
     def with_output(self, suffix: str) -> StreamPaths:
         return StreamPaths(self.input_dir, f"{self.output_dir}-{suffix}", f"{self.checkpoint_dir}-{suffix}")
 
