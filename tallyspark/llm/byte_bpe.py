@@ -190,6 +190,24 @@ def encoded(text: Column, ranks: str, rows: int = 256) -> Column:
     return encode.asNondeterministic()(text)
 
 
+def round_trip(text: Column, ranks: str, rows: int = 256) -> Column:
+    """A struct of a text's packed token ids and the bytes ``decoded`` from them.
+
+    One Python worker does both, where ``encoded`` and ``decoded`` in turn need two.
+    """
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, ids, back = shared_encoder(ranks), [], []
+        for at in range(0, len(texts), rows):
+            part = encoder.encode([t or "" for t in texts[at : at + rows].to_pylist()])
+            ids += part
+            back += map(encoder.decode, part)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], names=["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()(text)
+
+
 def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that a binary column of packed token ids stands for."""
 

@@ -80,12 +80,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    coded = docs.select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids"))
+    coded = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -284,6 +284,9 @@ def test_ids_equal_the_reference_library(spark):
     for row in docs.select("doc_id", "ids", byte_bpe.decoded(F.col("ids"), path).alias("back")).collect():
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode_ordinary(text) and bytes(row.back) == text.encode()
+    for row in documents(spark, texts).select("doc_id", byte_bpe.round_trip(F.col("text"), path).alias("c")).select("doc_id", "c.*").collect():
+        text = texts[row.doc_id] or ""
+        assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode_ordinary(text) and bytes(row.decoded) == text.encode()
 
 
 # --- quality ------------------------------------------------------------------------------
