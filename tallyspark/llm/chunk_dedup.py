@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 A gear hash rolls over the bytes of a text and looks back over the last 16. A chunk
-ends after a white-space character (or a character of a script written without
-spaces) where the hash falls into a fifth of its range, so chunks hold five words on
-average and their borders depend on the nearby text only: words inserted elsewhere do
-not move them. Chunks are compared by a 64-bit digest. The document with the smallest
+ends after a word where the hash falls into a fifth of its range, so chunks hold five
+words on average and their borders depend on the nearby text only: words inserted
+elsewhere do not move them. Words end at white space; in scripts written without it,
+every Chinese or Japanese character counts as a word, and so does about every fourth
+letter of Thai, Lao, Khmer and Burmese. Chunks are compared by a 64-bit digest. The document with the smallest
 id keeps a chunk, others lose it, provided that it lies in a run of repeated chunks of
 at least ``MIN_WORDS`` words. A passage of over 50 words holds such a run; a phrase or
 a short line that many documents happen to share does not.
@@ -29,12 +30,23 @@ from pyspark.sql import functions as F
 from tallyspark.llm.frames import free_name, saved
 
 MIN_WORDS = 16
-# One in so many possible borders is a border.
+# One in so many word ends is a border.
 WORDS_PER_CHUNK = 5
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) & 0xFFFF for b in range(256)], dtype=np.uint16)
+# By the first two bytes of a character: 1 if each ends a word, 4 if one in four does.
+_UNSPACED = np.zeros(0x10000, dtype=np.uint8)
+for _first, _last, _letters in (
+    (0xE381, 0xE9BF, 1),  # kana and ideographs
+    (0xEFA4, 0xEFAB, 1),  # compatibility ideographs
+    (0xEFBD, 0xEFBE, 1),  # half-width kana
+    (0xE0B8, 0xE0BB, 4),  # Thai and Lao
+    (0xE180, 0xE181, 4),  # Burmese
+    (0xE19E, 0xE19F, 4),  # Khmer
+):
+    _UNSPACED[_first : _last + 1] = _letters
 _LIMIT = np.uint16(0x10000 // WORDS_PER_CHUNK)
 
 
@@ -48,17 +60,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def word_ends(text: bytes) -> np.ndarray:
+    """Byte offsets at which words end, after the first white-space character that follows."""
+    data = np.frombuffer(text, np.uint8)
+    space = _SPACE[data]
+    inside = ~space
+    ends = np.zeros(len(data), dtype=bool)
+    if len(data) > 2 and data.max() >= 0xE0:
+        letters = _UNSPACED[data[:-2].astype(np.uint16) << 8 | data[1:-1]]
+        ends[2:] = (letters == 1) | ((letters == 4) & (data[2:] % 4 == 0))
+        inside &= ~ends
+    ends[1:] |= space[1:] & inside[:-1]
+    if len(data) and inside[-1]:
+        ends[-1] = True
+    return np.flatnonzero(ends) + 1
+
+
 def chunk_ends(text: bytes) -> list[int]:
     """Byte offsets at which the chunks of a text end; the last is its length."""
     if not text:
         return []
-    data = np.frombuffer(text, np.uint8)
-    border = _SPACE[data]
-    if data.max() >= 0xE3:
-        # Three-byte characters from U+3000 on: mostly scripts written without spaces.
-        border = border.copy()
-        border[2:] |= (data[:-2] >= 0xE3) & (data[:-2] < 0xF0)
-    ends = (np.flatnonzero(border & (gear_hashes(data) < _LIMIT)) + 1).tolist()
+    words = word_ends(text)
+    ends = words[gear_hashes(np.frombuffer(text, np.uint8))[words - 1] < _LIMIT].tolist()
     if not ends or ends[-1] != len(text):
         ends.append(len(text))
     return ends
@@ -79,23 +102,24 @@ def cut_repeats(text: bytes, elsewhere: set[int], min_words: int = MIN_WORDS) ->
     digests = chunk_digests(text, ends)
     if not elsewhere and len(set(digests)) == len(digests):
         return text, 0, set()
+    n_words = np.diff(np.searchsorted(word_ends(text), [0, *ends], side="right")).tolist()
     seen, kept, run, n_cut, gone = set(), [], [], 0, set()
 
     def close() -> None:
         nonlocal n_cut
         if run:
             passage = text[run[0][0] : run[-1][1]]
-            words = len(passage.split())
+            words = sum(n for _, _, _, n in run)
             if words >= min_words:
                 n_cut += words
-                gone.update(d for _, _, d in run)
+                gone.update(d for _, _, d, _ in run)
             else:
                 kept.append(passage)
             run.clear()
 
-    for a, b, digest in zip([0, *ends][:-1], ends, digests, strict=True):
+    for a, b, digest, n in zip([0, *ends][:-1], ends, digests, n_words, strict=True):
         if digest in elsewhere or digest in seen:
-            run.append((a, b, digest))
+            run.append((a, b, digest, n))
         else:
             close()
             kept.append(text[a:b])

@@ -344,6 +344,28 @@ def test_passages_stay_in_one_document_only(spark):
     assert prose(3, 45)[:-1] in got[1].text and got[3].text.endswith(prose(5, 20)[-60:])
 
 
+@pytest.mark.parametrize(("first", "last", "length"), [(0x4E00, 0x9FA5, 120), (0x3042, 0x3093, 120), (0x0E01, 0x0E2E, 500), (0x1780, 0x17A2, 500)])
+def test_passages_without_spaces_are_cut(spark, first, last, length):
+    def letters(seed, n):
+        """Made-up text: random characters of one script."""
+        r = random.Random(seed)
+        return "".join(chr(r.randint(first, last)) for _ in range(n))
+
+    passage = letters(1, length)
+    texts = [f"{letters(2, 90)}{passage}{letters(3, 90)}", f"{letters(4, 90)}{passage}", passage, passage[:12], passage[:12]]
+    got = {r.doc_id: r.dedup for r in chunk_dedup.deduplicate_passages(documents(spark, texts)).collect()}
+    middle = passage[length // 3 : length // 2]
+    assert [i for i in range(3) if middle in got[i].text] == [0]
+    assert got[1].text.startswith(letters(4, 90)[:60]) and got[1].kept_in == [0] and 0 in got[2].kept_in
+    assert [got[i].text for i in (0, 3, 4)] == [texts[i] for i in (0, 3, 4)]
+
+
+def test_words_are_counted_as_written():
+    for text in ODD_TEXTS[1:6] + [prose(8, 50), " two  words\n\n", "é à\tb", "\n\na", "한국어 문장 하나"]:
+        assert len(chunk_dedup.word_ends(text.encode())) == len(text.split())
+    assert chunk_dedup.word_ends("你好 hi".encode()).tolist() == [3, 6, 9]
+
+
 def test_gear_hash_and_chunks_depend_on_the_nearby_text_only():
     data = np.frombuffer(prose(7, 400).encode(), np.uint8)
     h, rolled = 0, []
