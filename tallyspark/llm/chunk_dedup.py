@@ -1,14 +1,16 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A gear hash rolls over the bytes of a text and looks back over the last 16. A chunk
-ends after a word where the hash falls into a fifth of its range, so chunks hold five
-words on average and their borders depend on the nearby text only: words inserted
-elsewhere do not move them. Words end at white space; in scripts written without it,
+A gear hash rolls over the bytes of a text and looks back over the last 16. Of every
+``REACH`` neighbouring word ends, the one with the smallest hash (the last of equal ones)
+ends a chunk. So chunks hold five words on average and ``REACH`` at most, and their
+borders depend on the nearby text only: words inserted elsewhere do not move them. Words end at white space; in scripts written without it,
 every Chinese or Japanese character counts as a word, and so does about every fourth
 letter of Thai, Lao, Khmer and Burmese. Chunks are compared by a 64-bit digest. The document with the smallest
 id keeps a chunk, others lose it, provided that it lies in a run of repeated chunks of
-at least ``MIN_WORDS`` words. A passage of over 50 words holds such a run; a phrase or
-a short line that many documents happen to share does not.
+at least ``MIN_WORDS`` words. Every passage of over 50 words holds such a run: its first 8 words at most
+have hashes that depend on the text before it, and the first and last common border lie
+within ``REACH`` words of what remains. A phrase or a short line that many documents
+happen to share holds none.
 
 Only distinct (digest, document) pairs are shuffled, counted before they are joined,
 so a passage that most documents hold is never gathered in one task.
@@ -16,7 +18,7 @@ so a passage that most documents hold is never gathered in one task.
 Edge cases: null and empty texts stay as they are; a passage repeated within one
 document stays at its first place; rows repeating an id count as one document, and all
 of them keep what it keeps; rows with a null id neither lose passages to others nor
-make others lose any; a text without any border is one chunk.
+make others lose any; a text of fewer than ``REACH`` words is one chunk.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.frames import free_name, saved
 
 MIN_WORDS = 16
-# One in so many word ends is a border.
-WORDS_PER_CHUNK = 5
+# A chunk has at most so many words, and (REACH + 1) / 2 on average.
+REACH = 9
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
@@ -47,7 +49,6 @@ for _first, _last, _letters in (
     (0xE19E, 0xE19F, 4),  # Khmer
 ):
     _UNSPACED[_first : _last + 1] = _letters
-_LIMIT = np.uint16(0x10000 // WORDS_PER_CHUNK)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -81,7 +82,15 @@ def chunk_ends(text: bytes) -> list[int]:
     if not text:
         return []
     words = word_ends(text)
-    ends = words[gear_hashes(np.frombuffer(text, np.uint8))[words - 1] < _LIMIT].tolist()
+    ends: list[int] = []
+    if len(words) >= REACH:
+        # The place, counted from the end, makes the last of equal hashes the smallest.
+        places = np.arange(len(words), 0, -1)
+        hashes = gear_hashes(np.frombuffer(text, np.uint8))[words - 1].astype(np.int64) << 40 | places
+        smallest = np.lib.stride_tricks.sliding_window_view(hashes, REACH).min(axis=1)
+        chosen = np.zeros(len(words), dtype=bool)
+        chosen[len(words) - (smallest & (1 << 40) - 1)] = True
+        ends = words[chosen].tolist()
     if not ends or ends[-1] != len(text):
         ends.append(len(text))
     return ends

@@ -360,6 +360,17 @@ def test_passages_without_spaces_are_cut(spark, first, last, length):
     assert [got[i].text for i in (0, 3, 4)] == [texts[i] for i in (0, 3, 4)]
 
 
+def test_every_passage_of_over_50_words_is_cut():
+    r = random.Random(0)
+    for seed in range(3000):
+        # Ordinary words, single letters, or few different words.
+        words = [prose(seed, 51).split(), r.choices("abcdefgh", k=51), r.choices(["red", "blue", "green"], k=51)][seed % 3]
+        passage = " ".join(words)
+        first, second = (f"{prose(r.random(), 20)} {passage}{end}".encode() for end in (f" {prose(r.random(), 20)}", ""))
+        kept = set(chunk_dedup.chunk_digests(first, chunk_dedup.chunk_ends(first)))
+        assert chunk_dedup.cut_repeats(second, kept)[1] >= chunk_dedup.MIN_WORDS
+
+
 def test_words_are_counted_as_written():
     for text in ODD_TEXTS[1:6] + [prose(8, 50), " two  words\n\n", "é à\tb", "\n\na", "한국어 문장 하나"]:
         assert len(chunk_dedup.word_ends(text.encode())) == len(text.split())
