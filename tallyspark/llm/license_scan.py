@@ -68,6 +68,7 @@ class Templates:
             codes = self.codes(ids, k)
             self.rows += [(k, int(code), template, place, label, len(words), int(exact)) for place, code in enumerate(codes)]
         self.by_size = {k: np.unique([r[1] for r in self.rows if r[0] == k]) for k in {r[0] for r in self.rows}}
+        self.shortest = min(self.by_size, default=0)
 
     @staticmethod
     def codes(ids: np.ndarray, k: int) -> np.ndarray:
@@ -83,7 +84,7 @@ class Templates:
         words = licence_words(text)
         ids = np.fromiter(map(self.numbers.get, words, [0] * len(words)), dtype=np.int64, count=len(words))
         found = []
-        if np.count_nonzero(ids) > 1:
+        if np.count_nonzero(ids) >= self.shortest:
             for k, known in self.by_size.items():
                 codes = self.codes(ids, k)
                 found += [{"k": k, "code": int(codes[i]), "place": int(i)} for i in np.flatnonzero(np.isin(codes, known))]

@@ -99,6 +99,12 @@ def test_licence_phrases_and_changed_notices(spark):
     assert [s.label for s in got[n + 2].spans] == ["bsd"]
 
 
+def test_a_phrase_of_one_word_is_found_alone(spark):
+    docs = documents(spark, ["Unlicense", "see the unlicense here", "no such word", "", None])
+    got = {r.doc_id: r.spans for r in license_scan.scan_licences(docs, phrases=[("free", "unlicense")]).collect()}
+    assert [[(s.label, s.first, s.last) for s in got[i]] for i in range(5)] == [[("free", 0, 0)], [("free", 2, 2)], [], [], []]
+
+
 # --- near duplicates --------------------------------------------------------------
 
 
