@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import (
     byte_bpe,
+    chat_examples,
     chunk_dedup,
     lattice_lm,
     license_scan,
@@ -20,6 +21,7 @@ from tallyspark.llm import (
     quality_model,
     quality_rules,
     simhash,
+    token_alignment,
     url_filter,
 )
 from tallyspark.sources.tables import read_table
@@ -105,3 +107,39 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document keeps."""
     cut = chunk_dedup.deduplicate_passages(read_table(spark, data_dir, "documents", "doc_id", "text"))
     return cut.select("doc_id", F.col("dedup.text").alias("text"), F.col("dedup.n_words_cut").alias("n_words_cut"), F.col("dedup.kept_in").alias("kept_in"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Turn counts, lengths and digests of every conversation, read back from its training examples."""
+    text, role_and_text = F.col("text"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
+    examples = chat_examples.expand_replies(turns).select(
+        "conv_id",
+        "example",
+        F.length(text).cast("long").alias("n_chars"),
+        chat_examples.trained_text(text, F.col("loss_start"), F.col("loss_length")).alias("reply"),
+        F.when(F.col("last"), F.transform(chat_examples.read_turns(text), role_and_text)).alias("turns"),
+    )
+    replies = F.transform(F.array_sort(F.collect_list(F.struct("example", "reply"))), lambda r: r["reply"])
+    read = examples.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.first("turns", ignorenulls=True).alias("turns"),
+        F.sum(F.length("reply").cast("long")).alias("loss_chars"),
+        F.array_join(replies, "").alias("loss"),
+        F.sum("n_chars").alias("formatted_chars"),
+    )
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(read_table(spark, data_dir, "documents", "doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "times"))
