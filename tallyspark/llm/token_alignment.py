@@ -20,7 +20,8 @@ without spaces are one window, whatever their length; an empty table gives no ro
 
 from __future__ import annotations
 
-import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.byte_bpe import PATTERN, ByteEncoder
 from tallyspark.llm.frames import lookup, stored
 
+# The fast encoder cannot split runs of white space that are many times longer.
+_LONG_SPACE = re.compile(r"\s{100000}")
 # Windows that a Python worker remembers, and the longest of them in tokens.
 MEMORY_WINDOWS, MEMORY_TOKENS = 300_000, 24
 # Characters of text that are tokenised together.
@@ -48,89 +52,116 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_size: list[int], b_size: list[int]) -> tuple[str, bytes]:
-    """The groups of two token runs over the same bytes, as text, and their links.
-
-    A link is a 64-bit number with the first token's id in its upper half.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = a_size[a[0]], b_size[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            first_i, first_j = i, j
-            if i == len(a):
-                return ";".join(groups), np.array(links, dtype=np.int64).tobytes()
-        end_a += a_size[a[i]] if step_a else 0
-        end_b += b_size[b[j]] if step_b else 0
-
-
 class Aligner:
     """Both tokenizers, the bytes of their tokens, and remembered windows."""
 
     def __init__(self, byte_level: str, pieces: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import json
+
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
+        with open(byte_level, encoding="utf-8") as f:
+            model = json.load(f)["model"]
         alphabet = byte_alphabet()
-        a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            a_bytes[i] = bytes(alphabet[c] for c in token) if alphabet.keys() >= set(token) else token.encode()
+        ranks = {bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items() if alphabet.keys() >= set(token)}
+        merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids in {byte_level} do not follow the order of its merges")
+        self.a = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
+        self.b = SentencePieceProcessor(model_file=pieces)
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
         b_bytes = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             b_bytes.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
         self.bytes = a_bytes, b_bytes
-        self.sizes = tuple([len(t) for t in tokens] for tokens in self.bytes)
-        self.size_arrays = tuple(np.array(s) for s in self.sizes)
+        self.sizes = tuple(np.array([len(t) for t in tokens]) for tokens in self.bytes)
         self.spaced = tuple(np.array([t[:1] == b" " for t in tokens]) for tokens in self.bytes)
-        self.memory: dict[tuple[tuple[int, ...], tuple[int, ...]], tuple[str, bytes]] = {}
-
-    def _window(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, bytes]:
-        found = align_window(*key, *self.sizes)
-        if len(key[0]) + len(key[1]) <= MEMORY_TOKENS:
+        # Id, its text and its size for each token.
+        self.tokens = tuple([(i, str(i), len(t)) for i, t in enumerate(tokens)] for tokens in self.bytes)
+        self.memory: dict[bytes, tuple[str, bytes]] = {}
+
+    def align_window(self, ids: bytes) -> tuple[str, bytes]:
+        """The groups of two token runs over the same bytes, as text, and their links.
+
+        ``ids`` are those of the first tokenizer, -1, and those of the second, as 32-bit
+        numbers. A link is a 64-bit number with the first token's id in its upper half.
+        """
+        both = array("i", ids)
+        middle = both.index(-1)
+        run_a, run_b = map(self.tokens[0].__getitem__, both[:middle]), map(self.tokens[1].__getitem__, both[middle + 1 :])
+        groups, links = [], array("q")
+        a, text_a, ahead = next(run_a)
+        b, text_b, size = next(run_b)
+        ahead -= size  # by how many bytes the first run has come further than the second
+        while True:
+            links.append(a << 32 | b)
+            if ahead < 0:
+                a, text, size = next(run_a)
+                text_a += "," + text
+                ahead += size
+            elif ahead > 0:
+                b, text, size = next(run_b)
+                text_b += "," + text
+                ahead -= size
+            else:
+                groups.append(text_a + "|" + text_b)
+                a, text_a, ahead = next(run_a, (0, "", 0))
+                if not text_a:
+                    break
+                b, text_b, size = next(run_b)
+                ahead -= size
+        found = ";".join(groups), links.tobytes()
+        if len(both) <= MEMORY_TOKENS:
             if len(self.memory) >= MEMORY_WINDOWS:
                 self.memory.clear()
-            self.memory[key] = found
+            self.memory[ids] = found
         return found
 
     def _windows(self, a: list[int], b: list[int]) -> list[tuple[str, bytes]]:
-        starts, marked = [], []
-        for ids, sizes, spaced in zip((a, b), self.size_arrays, self.spaced, strict=True):
-            ids = np.array(ids)
-            ends = np.cumsum(sizes[ids])
-            starts.append(ends - sizes[ids])
-            marked.append(np.flatnonzero(spaced[ids]))
-        at_b = np.zeros(int(ends[-1]), dtype=bool)
-        at_b[starts[1][marked[1]]] = True
-        cuts_a = marked[0][at_b[starts[0][marked[0]]]]
-        cuts_b = np.searchsorted(starts[1], starts[0][cuts_a])
-        cuts_a, cuts_b = [*cuts_a.tolist(), len(a)], [*cuts_b.tolist(), len(b)]
-        a, b, known, new = tuple(a), tuple(b), self.memory.get, self._window
-        keys = [(a[i:k], b[j:m]) for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        """The alignment of each window of a text, from the ids of its tokens."""
+        ids = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids, strict=True)]
+        marked = [np.flatnonzero(spaced[i]) for spaced, i in zip(self.spaced, ids, strict=True)]
+        starts = [np.append(0, e)[m] for e, m in zip(ends, marked, strict=True)]
+        met = [np.zeros(int(ends[0][-1]), dtype=bool) for _ in ids]
+        for at, start in zip(met, starts, strict=True):
+            at[start] = True
+        cuts = [np.append(m[other[start]], len(i)) for m, start, other, i in zip(marked, starts, met[::-1], ids, strict=True)]
+        # All windows in a row, each as the first ids, -1, and the second ids.
+        n, place = len(cuts[0]) - 1, np.arange(len(cuts[0]))
+        windows = np.full(len(a) + len(b) + n, -1, dtype=np.int32)
+        lengths = [np.diff(c) for c in cuts]
+        windows[np.arange(len(a)) + np.repeat(cuts[1][:-1] + place[:-1], lengths[0])] = ids[0]
+        windows[np.arange(len(b)) + np.repeat(cuts[0][1:] + place[1:], lengths[1])] = ids[1]
+        raw, edges = windows.tobytes(), (4 * (cuts[0] + cuts[1] + place)).tolist()
+        known, new = self.memory.get, self.align_window
+        keys = [raw[i:j] for i, j in zip(edges, edges[1:])]
         return [known(key) or new(key) for key in keys]
 
+    def _encode_a(self, text: str) -> list[int]:
+        if _LONG_SPACE.search(text):
+            return np.frombuffer(ByteEncoder(self.ranks).encode([text])[0], dtype="<u4").tolist()
+        return self.a.encode_ordinary(text)
+
     def align(self, texts: list[str]) -> list[tuple]:
         """For each text n_a, n_b, n_groups, groups, distinct links and how often each occurs."""
-        spaced = [" " + t for t in texts]
-        a_ids = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         rows = []
-        for text, whole, a, b in zip(texts, spaced, a_ids, self.b.encode(texts, num_threads=1), strict=True):
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            whole = " " + text
+            a = self._encode_a(whole)
             if not text or any(b"".join(map(t.__getitem__, ids)) != whole.encode() for t, ids in zip(self.bytes, (a, b), strict=True)):
                 rows.append((0, 0, 0, "", [], []))
                 continue
             windows = self._windows(a, b)
             groups = ";".join([w[0] for w in windows])
-            links, times = np.unique(np.frombuffer(b"".join([w[1] for w in windows]), dtype=np.int64), return_counts=True)
-            rows.append((len(a), len(b), groups.count(";") + 1, groups, links, times.astype(np.int32)))
+            links = np.sort(np.frombuffer(b"".join([w[1] for w in windows]), dtype=np.int64))
+            first = np.flatnonzero(np.append(True, links[1:] != links[:-1]))
+            rows.append((len(a), len(b), groups.count(";") + 1, groups, links[first], np.diff(first, append=len(links)).astype(np.int32)))
         return rows
 
 

@@ -3,28 +3,37 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tallyspark.llm import token_alignment
 from tests.llm.test_operators import ODD_TEXTS, documents, prose, tokenizer
 
 
+@cache
+def reference_tokenizer() -> Tokenizer:
+    found = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    found.encode_special_tokens = True
+    return found
+
+
 def plain_alignment(aligner: token_alignment.Aligner, text: str | None):
     """(groups, linked pairs with repeats), or None for a text without tokens."""
     if not text:
         return None
-    ids = [aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)]
+    ids = [reference_tokenizer().encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)]
     if any(b"".join(t[i] for i in x) != (" " + text).encode() for t, x in zip(aligner.bytes, ids, strict=True)):
         return None
     spans = []
     for x, sizes in zip(ids, aligner.sizes, strict=True):
         at, own = 0, []
         for i in x:
-            own.append((at, at + sizes[i], i))
-            at += sizes[i]
+            own.append((at, at + int(sizes[i]), i))
+            at += int(sizes[i])
         spans.append(own)
     ends = sorted({e for _, e, _ in spans[0]} & {e for _, e, _ in spans[1]})
     groups, links, start = [], [], 0
@@ -78,3 +87,9 @@ def test_counts_over_the_corpus(spark, files, aligner, monkeypatch, common_keys)
 
 def test_empty_table(spark, files):
     assert token_alignment.count_links(token_alignment.align_documents(documents(spark, []), *files)).collect() == []
+
+
+@pytest.mark.parametrize("text", [" " * 3_000_000, "a" * 1_000_000, "x" + "\n" * 1_000_000 + "y"], ids=["spaces", "letters", "lines"])
+def test_very_long_runs(aligner, text):
+    n_a, n_b, n_groups, groups, links, times = aligner.align([text])[0]
+    assert n_a and n_b and n_groups == groups.count("|") and times.sum() >= max(n_a, n_b)
