@@ -6,13 +6,15 @@ spread over many tasks, and ``number_lines`` restores each line's 1-based number
 from the byte offsets of the splits.
 
 Result folders hold one folder per micro-batch, ``<root>/batch_id=<n>/``, with a
-single text file of ``(key,total)`` lines. A batch written again replaces its own
-folder only, also when it has no rows any more, so a retried batch never duplicates.
+single text file of ``(key,total)`` lines. A batch written again replaces what readers
+see of its own folder only, also when it has no rows any more, so a retried batch never
+duplicates.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import numpy as np
@@ -20,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.sources.storage import local_path, qualified_path
+from tallyspark.sources.attempts import discard, new_attempt, publish, published_files
+from tallyspark.sources.storage import files_by_time, local_path, qualified_path
 
 # Output line layout of the result sinks: "(" key "," total ")".
 _PAIR_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
@@ -195,22 +198,23 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(_raw_lines(lines))
 
 
-def watch_line_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def watch_line_files(spark: SparkSession, folder: str, files_per_batch: int | None = 1, first_files: int | None = None) -> DataFrame:
     """Streaming read of a watched folder, one row per line: file_name, written_at,
     value and the split facts ``number_lines`` uses inside a micro-batch.
 
-    Files already in the folder are read too, oldest modification time first,
+    Files already in the folder or below it are read too, oldest modification time first,
     ``files_per_batch`` files per micro-batch (so with 1, every micro-batch is
-    exactly one file and batch numbers follow file time). Large files are split
+    exactly one file and batch numbers follow file time), or all there are with None.
+    ``first_files`` keeps the stream to the oldest so many files. Large files are split
     across tasks like any text input.
     """
-    lines = (
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
-    return _raw_lines(lines)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if first_files is not None:
+        names = [path.rpartition("/")[2] for _, path in files_by_time(spark, folder)[:first_files]]
+        reader = reader.option("pathGlobFilter", "{" + ",".join(re.sub(r"([\\{}\[\]*?,^])", r"\\\1", name) for name in names) + "}")
+    return _raw_lines(reader.load(folder))
 
 
 def count_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +233,7 @@ def batch_folder(root: str, batch_id: int) -> str:
 def write_batch_lines(
     lines: DataFrame, root: str, batch_id: int, order: list[Column] | None = None, single_file: bool = True
 ) -> None:
-    """Write one batch's ``value`` lines as text in ``batch_id=<n>``, replacing that folder.
+    """Write one batch's ``value`` lines as text in ``batch_id=<n>``, replacing what was there.
 
     For a single file all rows go to one task and are sorted there, so the file keeps
     the requested order. Without ``single_file`` every task writes what it has.
@@ -238,12 +242,17 @@ def write_batch_lines(
         lines = lines.repartition(1)
     if order:
         lines = lines.sortWithinPartitions(*order)
-    lines.select("value").write.mode("overwrite").text(batch_folder(root, batch_id))
+    attempt = new_attempt(root)
+    lines.select("value").write.text(attempt)
+    publish(lines.sparkSession, attempt, batch_folder(root, batch_id))
+    discard(lines.sparkSession, attempt)
 
 
 def read_batch_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read result folders back: batch_id, pos (1-based line in its file), value, file."""
-    lines = number_lines(_raw_lines(spark.read.format("text").option("lineSep", "\n").load(root)))
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+    files = published_files(spark, root)
+    lines = number_lines(_raw_lines(reader.load(files) if files else reader.load(root).limit(0)))
     # Every written line ends with a newline, so each file also yields an empty
     # last line; result lines themselves are never empty.
     return lines.where(F.col("value") != "").select(
@@ -261,18 +270,16 @@ def parse_pair_lines(lines: DataFrame, key: str = "name", key_type: str = "strin
     )
 
 
-def write_batches_lines(lines: DataFrame, root: str) -> None:
+def write_batches_lines(lines: DataFrame, root: str, batches: DataFrame | None = None) -> None:
     """Write many batches at once: ``value`` lines into ``<root>/batch_id=<n>/``.
 
     Rows are hash-partitioned by batch first, so every batch lands in one task
-    and its folder holds a single file. Batches written again replace only their
-    own folders.
+    and its folder holds a single file. Each batch replaces its own earlier lines; those
+    in ``batches`` (batch_id) do so even if they have no lines any more.
     """
-    (
-        lines.select("batch_id", "value")
-        .repartition("batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .text(root)
-    )
+    spark, attempt = lines.sparkSession, new_attempt(root)
+    lines.select("batch_id", "value").repartition("batch_id").write.partitionBy("batch_id").text(attempt)
+    written = {int(path.split("/batch_id=")[1].split("/")[0]) for _, path in files_by_time(spark, attempt)}
+    for batch_id in sorted(written.union(r.batch_id for r in batches.select("batch_id").distinct().collect()) if batches is not None else written):
+        publish(spark, batch_folder(attempt, batch_id), batch_folder(root, batch_id))
+    discard(spark, attempt)

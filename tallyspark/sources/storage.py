@@ -40,17 +40,33 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` is on, and the class of its paths."""
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
+
+
+def files_by_time(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(modification time in ms, path) of all files below ``folder`` that are not hidden, oldest first."""
+    files, to_path = file_system(spark, folder)
+    found, listed = [], files.listFiles(to_path(folder), True)
+    while listed.hasNext():
+        status = listed.next()
+        if status.getPath().getName()[0] not in "._":
+            found.append((status.getModificationTime(), status.getPath().toString()))
+    return sorted(found)
+
+
 def numbered_folder(spark: SparkSession, root: str, fresh: bool) -> str:
     """The newest of the folders ``<root>/run-<n>``, or a new, empty one behind it.
 
     A job that is to start clean takes a fresh one, so nothing is ever deleted.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    files, to_path = file_system(spark, root)
+    names = [status.getPath().getName() for status in files.listStatus(to_path(root))] if files.exists(to_path(root)) else []
     newest = max((int(n[4:]) for n in names if n.startswith("run-") and n[4:].isdecimal()), default=-1)
     folder = f"{root.rstrip('/')}/run-{newest + 1 if fresh or newest < 0 else newest}"
-    files.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(folder))
+    files.mkdirs(to_path(folder))
     return folder
 
 

@@ -14,7 +14,7 @@ Every job writes each batch as a single text file of ``(key,total)`` lines in
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,11 +79,11 @@ def count_by_key(key: str) -> BatchOperation:
     return op
 
 
-def observed_lines(spark: SparkSession, input_dir: str, files_per_batch: int = 1) -> DataFrame:
+def observed_lines(spark: SparkSession, input_dir: str, files_per_batch: int | None = 1, first_files: int | None = None) -> DataFrame:
     """The watched folder's lines, with the number of lines per micro-batch
     reported in the stream's progress (``observedMetrics.input.lines``): the
     source itself counts whole files."""
-    lines = watch_line_files(spark, input_dir, files_per_batch)
+    lines = watch_line_files(spark, input_dir, files_per_batch, first_files)
     return lines.observe("input", F.count(F.lit(1)).alias("lines"))
 
 
@@ -181,12 +181,13 @@ def per_batch_job(
     interval_ms: int | None = None,
     timeout_ms: int | None = None,
     drain: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
+    arrivals: Iterable | None = None,
 ) -> list[dict]:
     """Watch ``paths.input_dir`` and write each micro-batch's ``operation`` result."""
     handler = per_batch_writer(operation, paths.output_dir, persistence)
     lines = observed_lines(spark, paths.input_dir, files_per_batch)
-    return run_stream(lines, handler, paths.checkpoint_dir, "append", interval_ms, timeout_ms, drain)
+    return run_stream(lines, handler, paths.checkpoint_dir, "append", interval_ms, timeout_ms, drain, arrivals=arrivals)
 
 
 def cumulative_job(
@@ -197,14 +198,16 @@ def cumulative_job(
     interval_ms: int | None = None,
     timeout_ms: int | None = None,
     drain: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     stop_after_batch: int | None = None,
     persistence: str = "NONE",
+    arrivals: Iterable | None = None,
 ) -> list[dict]:
     """Watch ``paths.input_dir``, keep running totals per name, write ``operation``
     of the full totals after every micro-batch. ``keep`` filters parsed records;
-    ``stop_after_batch`` stops the run once that batch is committed."""
-    records = _records(observed_lines(spark, paths.input_dir, files_per_batch))
+    ``stop_after_batch`` ends the run with that batch of ``files_per_batch`` files."""
+    first_files = None if stop_after_batch is None else (stop_after_batch + 1) * files_per_batch
+    records = _records(observed_lines(spark, paths.input_dir, files_per_batch, first_files))
     if keep is not None:
         records = keep(records)
     totals = running_totals(records)
@@ -217,14 +220,18 @@ def cumulative_job(
         interval_ms,
         timeout_ms,
         drain,
-        stop_after_batch=stop_after_batch,
+        arrivals=arrivals,
     )
 
 
-def operation_job(spark: SparkSession, paths: StreamPaths, settings: StreamSettings, drain: bool = False) -> list[dict]:
+def operation_job(
+    spark: SparkSession, paths: StreamPaths, settings: StreamSettings, drain: bool = False, files_per_batch: int | None = 1, arrivals: Iterable | None = None
+) -> list[dict]:
     """Run the operation a checked configuration names, with its interval, storage
-    level, partition count and run length."""
-    common = dict(interval_ms=settings.interval_ms, timeout_ms=settings.timeout_ms, drain=drain)
+    level, partition count and run length.
+
+    With ``files_per_batch=None`` a batch takes every file that has arrived since the last."""
+    common = dict(interval_ms=settings.interval_ms, timeout_ms=settings.timeout_ms, drain=drain, files_per_batch=files_per_batch, arrivals=arrivals)
     op = settings.operation
     if op == "countByName":
         return per_batch_job(spark, paths, count_by_name, settings.persistence, **common)

@@ -10,19 +10,20 @@ failure rewrites its own output. Runs are bounded in one of three ways:
 * ``interval_ms`` and ``drain=True``: a processing-time trigger that stops once
   every file present has been processed (used to measure a configuration).
 
-Any of these can also stop after a chosen batch (``stop_after_batch``). The batches then
-start at intervals, and the query is stopped while it waits for the next one, with the
-chosen batch committed. Should that batch outlast its interval, the next one is refused
-before any of its data is read or written. Restarted on the same checkpoint, the stream
+A run that is to end after a chosen batch watches only the files up to it, so it ends by
+itself, however long the batch takes. Restarted on the same checkpoint, the stream
 carries on with the next batch and the same input.
 
+With ``arrivals``, files enter the watched folder step by step, and the stream takes all that
+came in a step as one batch before the next step begins.
+
 The query is always stopped in ``finally`` and a failed batch fails the job.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -30,10 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.sources.storage import numbered_folder, scratch_path
 
-# Between the starts of two batches, in a run that ends after a chosen one.
-_STOP_INTERVAL_MS = 5000
-# Message of the refusal that ends a run if its chosen last batch outlasts the interval.
-_STOP_MARK = "stopping after batch"
 _RECORDS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
@@ -71,28 +68,20 @@ def run_stream(
     timeout_ms: int | None = None,
     drain: bool = False,
     query_name: str | None = None,
-    stop_after_batch: int | None = None,
+    arrivals: Iterable | None = None,
 ) -> list[dict]:
     """Run ``stream`` into ``on_batch`` until its bound; return the progress records."""
     spark = stream.sparkSession
-    handler = on_batch
-    if stop_after_batch is not None:
-        if interval_ms is None:
-            interval_ms, drain = _STOP_INTERVAL_MS, True
-
-        def handler(df: DataFrame, batch_id: int) -> None:
-            if batch_id > stop_after_batch:
-                raise RuntimeError(f"{_STOP_MARK} {stop_after_batch}")
-            on_batch(df, batch_id)
-
     writer = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode(output_mode)
     )
     if query_name:
         writer = writer.queryName(query_name)
-    if interval_ms is None:
+    if arrivals is not None:
+        writer = writer.trigger(processingTime="0 seconds")
+    elif interval_ms is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
@@ -102,7 +91,11 @@ def run_stream(
     query = None
     try:
         query = writer.start()
-        _await_bound(query, interval_ms, timeout_ms, drain, stop_after_batch)
+        if arrivals is None:
+            _await_bound(query, interval_ms, timeout_ms, drain)
+        else:
+            for _ in arrivals:
+                query.processAllAvailable()
     except StreamingQueryException:
         pass  # the failure is examined below, after the query has ended
     finally:
@@ -110,34 +103,30 @@ def run_stream(
             query.stop()
         spark.conf.set(_RECORDS_KEPT, kept)
     error = query.exception()
-    if error is not None and not (stop_after_batch is not None and _STOP_MARK in str(error)):
+    if error is not None:
         raise RuntimeError(f"stream {query_name or query.id} failed: {error}")
-    return [p for p in query.recentProgress if stop_after_batch is None or p["batchId"] <= stop_after_batch]
+    return list(query.recentProgress)
 
 
-def _await_bound(query, interval_ms: int | None, timeout_ms: int | None, drain: bool, last_batch: int | None) -> None:
+def _await_bound(query, interval_ms: int | None, timeout_ms: int | None, drain: bool) -> None:
     if interval_ms is None:
         query.awaitTermination()
-    elif drain or last_batch is not None:
-        _await_done(query, timeout_ms, drain, last_batch)
+    elif drain:
+        _await_done(query, timeout_ms)
     elif timeout_ms is not None:
         query.awaitTermination(timeout_ms / 1000.0)
     else:
         query.awaitTermination()
 
 
-def _await_done(query, timeout_ms: int | None, drain: bool, last_batch: int | None, poll_s: float = 0.1) -> None:
-    """Wait until the last batch is committed, everything present is processed if the
-    query is to ``drain`` its input, or the time is up."""
+def _await_done(query, timeout_ms: int | None, poll_s: float = 0.1) -> None:
+    """Wait until everything present is processed or the time is up."""
     deadline = None if timeout_ms is None else time.monotonic() + timeout_ms / 1000.0
     while query.isActive:
         if query.awaitTermination(poll_s):
             return
-        progress, status = query.lastProgress, query.status
-        if progress is not None:
-            if last_batch is not None and progress["batchId"] >= last_batch and progress["numInputRows"]:
-                return
-            if drain and not status["isDataAvailable"] and not status["isTriggerActive"]:
-                return
+        status = query.status
+        if query.lastProgress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            return
         if deadline is not None and time.monotonic() > deadline:
             return
