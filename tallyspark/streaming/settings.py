@@ -23,6 +23,9 @@ OPERATIONS = (
     "top100NamesWithPartitionSort",
 )
 
+# The one operation that a configuration's partition count is for.
+PARTITIONED_OPERATION = "countByNameRepartitionedSort"
+
 # Storage levels for the parsed records of a batch, spelled exactly.
 STORAGE_LEVELS = {
     "NONE": None,

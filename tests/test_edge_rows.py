@@ -100,7 +100,7 @@ def test_a_run_that_is_cut_short_is_never_the_best(spark, tmp_path):
     row = ("countByName", "NONE", None, True, True)
     schema = "config string, interval_ms int, timeout_ms long, operation string, persistence string, partitions int, checkpoint_clean boolean, output_clean boolean"
     candidates = spark.createDataFrame([("short", 2000, 5000, *row), ("whole", 100, 120_000, *row)], schema)
-    got = {r.config: (r.complete, r.best) for r in sweep(spark, folder, candidates).collect()}
+    got = {r.config: (r.complete, r.best) for r in sweep(spark, folder, candidates, speed=60).collect()}
     assert got == {"short": (False, False), "whole": (True, True)}
 
 
@@ -110,10 +110,13 @@ def test_clean_flags_work_one_by_one(spark):
 
     kept = folders(False, False)
     assert folders(False, False) == kept
-    assert folders(True, False).output_dir == kept.output_dir != folders(False, True).output_dir
-    assert folders(False, True).checkpoint_dir == kept.checkpoint_dir != folders(True, False).checkpoint_dir
+    again = folders(True, False)
+    assert again.output_dir == kept.output_dir and again.checkpoint_dir != kept.checkpoint_dir
+    assert folders(False, False) == again  # a run goes on where the last one ended, clean or not
+    moved = folders(False, True)
+    assert moved.output_dir != kept.output_dir and moved.checkpoint_dir == again.checkpoint_dir
     both = folders(True, True)
-    assert both.output_dir != kept.output_dir and both.checkpoint_dir != kept.checkpoint_dir
+    assert both.output_dir not in (kept.output_dir, moved.output_dir) and both.checkpoint_dir not in (kept.checkpoint_dir, again.checkpoint_dir)
 
 
 def test_stream_from_the_command_line(spark, tmp_path):

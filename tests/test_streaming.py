@@ -157,6 +157,19 @@ def test_totals_table_is_updated_in_place(spark, paths, tmp_path):
     assert len({int(f[5:]) // 2 for f in now if now[f] != others.get(f)}) == 1  # only Ada's bucket was written
 
 
+def test_totals_table_takes_no_batch_twice(spark, tmp_path):
+    table = str(tmp_path / "table")
+    batches = [spark.createDataFrame(rows, "name string, total long") for rows in ([("Ada", 1), ("Ben", 5)], [("Ada", 1)], [("Ada", 1), ("Zoe", 2)])]
+    read = lambda: sorted(tuple(r) for r in upsert.read_totals_table(spark, table).collect())
+    for i, batch in enumerate(batches):
+        upsert.apply_batch(batch, table, i)
+    want = [("Ada", 3, 0, 2, 3), ("Ben", 5, 0, 0, 1), ("Zoe", 2, 2, 2, 1)]
+    assert read() == want
+    for i, batch in enumerate(batches):  # the stream starts over on the kept table
+        upsert.apply_batch(batch, table, i)
+        assert read() == want
+
+
 def test_totals_table_starts_with_a_batch_without_names(spark, tmp_path):
     table = str(tmp_path / "table")
     subtotals = spark.createDataFrame([("Ada", 1)], "name string, total long")
