@@ -38,8 +38,8 @@ RESULT_COST = 100
 TARGET = 0.97
 GRAPH_NEIGHBOURS = 20
 BLOCK, QUERY_BLOCK = 8192, 4096
-# Further candidates whose products are computed again without the rounding of a matrix product.
-SPARE = 12
+# Products of a matrix differ from those of single rows by less than this share of the lengths.
+ROUNDING = 1e-12
 
 
 def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
@@ -49,6 +49,26 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, k), dtype=np.int64)
 
 
+def ranked_nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the places of the k nearest points, ties to the smaller id, and their products.
+
+    Every point that may tie with the last one is compared without the rounding of a matrix
+    product, however many there are.
+    """
+    found, longest = [], np.sqrt((points**2).sum(axis=1).max())
+    for at in range(0, len(queries), 512):
+        block = queries[at : at + 512]
+        products = block @ points.T
+        last = np.partition(products, -k, axis=1)[:, -k] if k < len(points) else np.full(len(block), -np.inf)
+        slack = ROUNDING * longest * np.sqrt((block**2).sum(axis=1))
+        for query, row, edge in zip(block, products, last - slack, strict=True):
+            near = np.flatnonzero(row >= edge)
+            exact = (points[near] * query).sum(axis=1)
+            order = np.lexsort((ids[near], -exact))[:k]
+            found.append((near[order], exact[order]))
+    return found
+
+
 def cut_graph(graph: np.ndarray, parts: int, passes: int = 8) -> np.ndarray:
     """A part for each node, of even size, such that neighbours tend to share one.
 
@@ -215,11 +235,9 @@ def search(vectors: DataFrame, is_query: Column, k: int, sample: int = SAMPLE) -
             return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], names=names)
         q, c = _matrix(queries["embedding"]), _matrix(candidates["embedding"])
         ids, first = candidates["point"].to_numpy(), candidates["first_id"].to_numpy()
-        near = nearest(q, c, k + 1 + SPARE)
-        exact = np.stack([(c[at] * row).sum(axis=1) for at, row in zip(near, q, strict=True)])
-        order = np.lexsort((first[near], -exact), axis=1)[:, : k + 1]
-        near, exact = np.take_along_axis(near, order, axis=1), np.take_along_axis(exact, order, axis=1)
-        return pa.table([np.repeat(queries["point"].to_numpy(), near.shape[1]), ids[near].ravel(), first[near].ravel(), exact.ravel()], names=names)
+        near, exact = zip(*ranked_nearest(q, c, first, k + 1), strict=True)
+        asked, near = np.repeat(queries["point"].to_numpy(), [len(n) for n in near]), np.concatenate(near)
+        return pa.table([asked, ids[near], first[near], np.concatenate(exact)], names=names)
 
     found = left.cogroup(right).applyInArrow(ranked, "query long, found long, first_id long, score double")
     # The best of all parts are chosen before their ids are looked up.

@@ -40,6 +40,9 @@ def features(counts: np.ndarray) -> np.ndarray:
     )
 
 
+N_FEATURES = features(np.zeros(len(COUNTS))).shape[1]
+
+
 def _feature_rows(texts: pa.Array) -> np.ndarray:
     return features(np.array([text_counts(t.as_py() or b"") for t in texts.cast(pa.binary())]))
 
@@ -56,7 +59,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) ->
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     # A repeated id could bring more rows than were chosen.
     sample = rows.select("quality", measured("text").alias("x")).limit(2 * max_rows).toPandas()
-    x = np.array(sample["x"].tolist(), dtype=float).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), dtype=float).reshape(len(sample), N_FEATURES)
     return boosted_trees.fit(x, sample["quality"].to_numpy(dtype=float))
 
 

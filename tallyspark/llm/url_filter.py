@@ -8,9 +8,9 @@ has been seen, smoothed by the next shorter one. The score of a url is the diffe
 its log-likelihoods under the two models, divided by its length. The threshold is the
 one that best separates a fifth of the decided urls that the models have not seen.
 
-A string of characters is part of the model if it makes up at least 1/``RESOLUTION`` of
-all strings of its length, so the model is small however many urls there are, and is
-broadcast. All steps are DataFrame functions.
+Every string of characters in those urls is part of the model, so the model grows with
+them. Only its most frequent strings are broadcast, the others are joined by a shuffle.
+All steps are DataFrame functions.
 
 Edge cases: a null url, or one without ``://``, has an empty host and path; an empty url
 scores 0 and is judged like the others; repeated urls are judged alike and teach once;
@@ -26,10 +26,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frames import saved
+from tallyspark.llm.frames import lookup, saved
 
 ORDER = 5
-RESOLUTION = 20_000
 # Weight, in occurrences, of the prediction from the next shorter context.
 BACK_OFF = 2.0
 CALIBRATION_FOLDS = 5
@@ -86,8 +85,7 @@ def fit_characters(urls: DataFrame) -> DataFrame:
     counts = saved(counts.withColumn("size", F.length("string")))
     sums = counts.groupBy("size").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     counts = counts.join(F.broadcast(sums), "size")  # one row for each length
-    frequent = (F.col("yes") + F.col("no")) * RESOLUTION >= F.col("all_yes") + F.col("all_no")
-    known = saved(counts.where(frequent & (F.col("all_yes") > 0) & (F.col("all_no") > 0)).select("string", "size", "yes", "no"))
+    known = saved(counts.where("all_yes > 0 and all_no > 0").select("string", "size", "yes", "no"))
 
     context = Window.partitionBy(F.expr("substring(string, 1, size - 1)"))
     known = known.withColumns({"context_yes": F.sum("yes").over(context), "context_no": F.sum("no").over(context)})
@@ -111,11 +109,16 @@ def fit_characters(urls: DataFrame) -> DataFrame:
 
 
 def _scored(urls: DataFrame, gains: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the score of each row; ``gains`` has a bounded number of rows."""
-    numbered = urls.withColumn("row", F.monotonically_increasing_id())
-    hits = _strings(numbered, "row", "text", *keep).join(F.broadcast(gains), "string", "left")
-    score = F.coalesce(F.sum("gain"), F.lit(0.0)) / F.greatest(F.length(F.first("text")), F.lit(1))
-    return hits.groupBy("row").agg(*[F.first(c).alias(c) for c in keep], score.alias("score")).drop("row")
+    """The columns ``keep`` and the score of each row."""
+    # Row numbers have to stay the same in all that follows.
+    numbered = saved(urls.select("text", *keep).withColumn("row", F.monotonically_increasing_id()))
+    strings = _strings(numbered, "row")
+    # Strings that the model does not know are looked up too, so frequent ones are found out here.
+    asked = strings.groupBy("string").agg(F.count(F.lit(1)).alias("times"))
+    known = saved(asked.join(gains, "string", "left"))
+    sums = lookup(strings, known, "string", "times").groupBy("row").agg(F.sum("gain").alias("total"))
+    score = F.coalesce("total", F.lit(0.0)) / F.greatest(F.length("text"), F.lit(1))
+    return numbered.join(sums, "row", "left").select(*keep, score.alias("score"))
 
 
 def best_threshold(scored: DataFrame) -> float:
