@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import chunk_dedup, packing, quality_model, quality_rules, simhash
+from tallyspark.llm.frames import free_name
 from tallyspark.llm.queries import tokenizer_file
 from tallyspark.sources.storage import scratch_path
 from tallyspark.sources.tables import read_table
@@ -38,10 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A document of which nothing is left is dropped; ``n_chars`` follows the text.
     """
     cut = chunk_dedup.deduplicate_passages(docs)
-    left = cut.where((F.col("dedup.n_words_cut") == 0) | (F.trim("dedup.text") != ""))
-    changed = F.col("dedup.n_words_cut") > 0
-    columns = {"text": F.col("dedup.text"), "n_chars": F.when(changed, F.length("dedup.text")).otherwise(F.col("n_chars"))}
-    return left.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+    text, n_cut = (F.col(f"{free_name(docs, 'dedup')}.{field}") for field in ("text", "n_words_cut"))
+    columns = {"text": text, "n_chars": F.when(n_cut > 0, F.length(text)).otherwise(F.col("n_chars"))}
+    return cut.where((n_cut == 0) | (F.trim(text) != "")).select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
