@@ -6,7 +6,7 @@ string order), so every list here is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.hashing import name_bucket
@@ -72,11 +72,21 @@ def top_k_from_partitions(totals: DataFrame, k: int = TOP_K, n: int = 10) -> Dat
     return top_k(local.select("name", "total"), k)
 
 
+def largest_first() -> list[Column]:
+    """The order of a top list."""
+    return [F.col("total").desc(), F.col("name").asc()]
+
+
+def last_digit_first() -> list[Column]:
+    """The order of ``bucket_head``."""
+    return [F.pmod(F.col("total"), F.lit(10)).asc(), F.col("total").asc(), F.col("name").asc()]
+
+
 def bucket_head(totals: DataFrame, k: int = TOP_K) -> DataFrame:
     """First ``k`` totals ordered by last digit (non-negative ``total mod 10``),
     then total ascending, then name - what a hash partition on the total read from
     partition 0 returns. Deliberately not a top list."""
-    order = [F.pmod(F.col("total"), F.lit(10)).asc(), F.col("total").asc(), F.col("name").asc()]
+    order = last_digit_first()
     head = totals.orderBy(*order).limit(k)
     return head.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 

@@ -33,6 +33,7 @@ from tallyspark.sources.files import (
 )
 from tallyspark.streaming.runner import StreamPaths, run_stream
 from tallyspark.streaming.settings import DEFAULT_PARTITIONS, StreamSettings, storage_level
+from tallyspark.streaming.toplists import BucketLists
 
 log = logging.getLogger(__name__)
 
@@ -224,6 +225,43 @@ def cumulative_job(
     )
 
 
+def top_list_job(
+    spark: SparkSession,
+    paths: StreamPaths,
+    operation: CumulativeOperation | None = None,
+    order: list[Column] | None = None,
+    k: int = ranking.TOP_K,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    persistence: str = "NONE",
+    files_per_batch: int | None = 1,
+    **bounds,
+) -> list[dict]:
+    """Watch ``paths.input_dir`` and write the first ``k`` running totals after every batch.
+
+    The work for a batch follows the names in it, not all names ever seen (``toplists``).
+    ``operation`` cuts the list and numbers it; ``order`` is its order, by default the
+    largest first. ``keep`` filters parsed records, which stay at the storage level
+    ``persistence`` while their batch runs. ``bounds`` are those of ``run_stream``. The
+    totals belong to the checkpoint and are kept in its folder.
+    """
+    level, order = storage_level(persistence), order or ranking.largest_first()
+    write = cumulative_writer(operation or top_names(k), paths.output_dir)
+    lists: list[BucketLists] = []
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        if not lists:
+            lists.append(BucketLists(lines.sparkSession, f"{paths.checkpoint_dir}/totals", order, k))
+        records = _records(lines) if keep is None else keep(_records(lines))
+        records = records if level is None else records.persist(level)
+        try:
+            write(lists[0].add(sum_by(records, ["name"]), batch_id), batch_id)
+        finally:
+            if level is not None:
+                records.unpersist()
+
+    return run_stream(observed_lines(spark, paths.input_dir, files_per_batch), handle, paths.checkpoint_dir, **bounds)
+
+
 def operation_job(
     spark: SparkSession, paths: StreamPaths, settings: StreamSettings, drain: bool = False, files_per_batch: int | None = 1, arrivals: Iterable | None = None
 ) -> list[dict]:
@@ -243,9 +281,9 @@ def operation_job(
     if op == "countByNameSortByNumber":
         return per_batch_job(spark, paths, count_by_name_by_total, settings.persistence, **common)
     if op == "top100Names":
-        return cumulative_job(spark, paths, top_names(), persistence=settings.persistence, **common)
+        return top_list_job(spark, paths, persistence=settings.persistence, **common)
     if op == "top100NamesWithPartitionSort":
-        return cumulative_job(spark, paths, bucket_head(), persistence=settings.persistence, **common)
+        return top_list_job(spark, paths, bucket_head(), ranking.last_digit_first(), persistence=settings.persistence, **common)
     raise ValueError(f"unknown operation {op!r}")
 
 

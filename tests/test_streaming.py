@@ -92,6 +92,31 @@ def test_running_totals_and_top(spark, paths, tmp_path):
     assert [(r.batch_id, r.name, r.pos) for r in prow] == [(r.batch_id, r.name, r.pos) for r in rows]
 
 
+@pytest.mark.parametrize("level", ["NONE", "MEMORY_ONLY"])
+def test_top_lists_from_buckets_follow_falling_totals(spark, tmp_path, level):
+    from tallyspark.operators.ranking import last_digit_first
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # Names leave the lists when their totals fall; the last batch has no record at all.
+    batches = [{f"N{i}": 10 + i for i in range(40)}, {"N39": -45, "N38": 1}, {"N37": -100, "N0": 500}, {}, {"Ñ": 47}]
+    for i, batch in enumerate(batches):
+        (folder / f"part_{i}").write_text("\n".join(["no record", *[f"CA,F,2010,{name},{n}" for name, n in batch.items()]]))
+        os.utime(folder / f"part_{i}", (1_700_000_000 + i, 1_700_000_000 + i))
+    orders = {"top": (jobs.top_names(3), None, lambda r: (-r[1], r[0])), "head": (jobs.bucket_head(3), last_digit_first(), lambda r: (r[1] % 10, r[1], r[0]))}
+    for name, (operation, order, key) in orders.items():
+        paths = StreamPaths(str(folder), str(tmp_path / name), str(tmp_path / f"{name}-check"))
+        jobs.top_list_job(spark, paths, operation, order, 3, persistence=level)
+        got = {}
+        for r in jobs.read_totals(spark, paths.output_dir).orderBy("batch_id", "pos").collect():
+            got.setdefault(r.batch_id, []).append((r.name, r.total))
+        totals = {}
+        for i, batch in enumerate(batches):
+            for n, x in batch.items():
+                totals[n] = totals.get(n, 0) + x
+            assert got[i] == sorted(totals.items(), key=key)[:3], (name, i)
+
+
 def test_bucket_head_is_not_a_top_list(spark, paths):
     jobs.cumulative_job(spark, paths, jobs.bucket_head(2))
     rows = jobs.read_totals(spark, paths.output_dir).orderBy("batch_id", "pos").collect()
