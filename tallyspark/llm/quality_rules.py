@@ -3,9 +3,11 @@
 A document fails the base rule when it has fewer than 20 words or when over 30 % of
 its words lie in repeated 8-word windows. Of the others, each (language, source)
 group gets a minimum-covariance-determinant estimate: the mean and covariance of the
-three quarters of its documents that lie closest together, found by repeating
-concentration steps from a median start. A document whose squared Mahalanobis
-distance from its group exceeds a chi-square quantile is rejected.
+three quarters of its documents that lie closest together. They are sought from several
+starts by concentration steps, each of which takes the documents closest to the last
+estimate, until determinants stop falling; the smallest one wins (Hubert, Rousseeuw and
+Verdonck, "A Deterministic Algorithm for Robust Location and Scatter", 2012). A document
+whose squared Mahalanobis distance from its group exceeds a chi-square quantile is rejected.
 
 Every step covers all documents. Groups are only ever aggregated (partial sums and
 percentile sketches), never gathered in a task, so one group may hold most rows.
@@ -34,7 +36,8 @@ MAX_REPEAT_PERCENT = 30
 
 # Share of a group's documents that its mean and covariance are taken from.
 COVERAGE = 0.75
-STEPS = 3
+# Concentration steps end here at the latest; few groups need more than five.
+MOST_STEPS = 12
 # Share of a normal population beyond the rejection distance.
 TAIL = 1e-9
 # Words by which ratios of short texts are drawn towards ordinary prose.
@@ -92,32 +95,62 @@ def _distance(x: Column, mean: Column, precision: Column) -> Column:
     return total
 
 
-def _invert(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums of x and x·x' over each group's core to its mean and inverse covariance."""
-    # A core of the closest documents spreads less than the whole; this undoes it.
-    cut = chi_square_quantile(COVERAGE, N_FEATURES)
-    widen = COVERAGE / chi_square_cdf(cut, N_FEATURES + 2)
+def _estimate(n: float, first: list[float], second: list[float], widen: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance from sums of x and x·x', with the least spread mixed in."""
     least = np.eye(N_FEATURES) * FLOOR**2
-    for g in groups:
-        means, precisions = [], []
-        for n, first, second in zip(g["n"], g["first"], g["second"], strict=True):
-            mean = np.asarray(first, dtype=float) / n
-            core = np.asarray(second, dtype=float).reshape(N_FEATURES, N_FEATURES) / n - np.outer(mean, mean)
-            covariance = (n * widen * core + FLOOR_WEIGHT * least) / (n + FLOOR_WEIGHT) + least
-            means.append(mean.tolist())
-            precisions.append(np.linalg.inv(covariance).ravel().tolist())
-        yield pd.DataFrame({"lang_": g["lang_"], "source_": g["source_"], "mean": means, "precision": precisions})
+    mean = np.asarray(first, dtype=float) / n
+    core = np.asarray(second, dtype=float).reshape(N_FEATURES, N_FEATURES) / n - np.outer(mean, mean)
+    return mean, (n * widen * core + FLOOR_WEIGHT * least) / (n + FLOOR_WEIGHT) + least
+
+
+def _row(g: dict, start: int, mean: np.ndarray, covariance: np.ndarray) -> tuple:
+    return g["lang_"], g["source_"], start, mean.tolist(), np.linalg.inv(covariance).ravel().tolist(), float(np.linalg.slogdet(covariance)[1])
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["lang_", "source_", "start", "mean", "precision", "log_det"])
 
 
-def _same_group(a: DataFrame, b: DataFrame) -> Column:
-    return a["lang_"].eqNullSafe(b["lang_"]) & a["source_"].eqNullSafe(b["source_"])
+def _starts(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Three first estimates for each group: equal spreads around the median, those of its
+    quartiles, and the plain mean and covariance."""
+    for batch in groups:
+        rows = []
+        for g in batch.to_dict("records"):
+            low, middle, high = np.array([list(q) for q in g["quartiles"]], dtype=float).T
+            rows.append(_row(g, 0, middle, np.eye(N_FEATURES) * (2 * FLOOR) ** 2))
+            rows.append(_row(g, 1, middle, np.diag(np.maximum((high - low) / 1.349, FLOOR) ** 2)))
+            rows.append(_row(g, 2, *_estimate(g["n"], g["first"], g["second"], 1.0)))
+        yield _frame(rows)
+
+
+def _concentrated(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """New estimates from sums over each group's core."""
+    # A core of the closest documents spreads less than the whole; this undoes it.
+    cut = chi_square_quantile(COVERAGE, N_FEATURES)
+    widen = COVERAGE / chi_square_cdf(cut, N_FEATURES + 2)
+    for batch in groups:
+        yield _frame([_row(g, g["start"], *_estimate(g["n"], g["first"], g["second"], widen)) for g in batch.to_dict("records")])
 
 
 def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the columns of their group; the small side is Spark's to broadcast."""
-    other = groups.withColumnsRenamed({"lang_": "lang__", "source_": "source__"})
-    match = rows["lang_"].eqNullSafe(other["lang__"]) & rows["source_"].eqNullSafe(other["source__"])
-    return rows.join(other, match, "left").drop("lang__", "source__")
+    """``rows`` with the columns of their group, and of their start if they have one; the
+    small side is Spark's to broadcast."""
+    keys = [c for c in ("lang_", "source_", "start") if c in rows.columns]
+    other = groups.withColumnsRenamed({c: f"{c}_" for c in keys})
+    match = F.lit(True)
+    for c in keys:
+        match = match & rows[c].eqNullSafe(other[f"{c}_"])
+    return rows.join(other, match, "left").drop(*[f"{c}_" for c in keys])
+
+
+def _sums() -> list[Column]:
+    x, places = F.col("x"), range(N_FEATURES)
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(x[i]) for i in places]).alias("first"),
+        F.array(*[F.sum(x[min(i, j)] * x[max(i, j)]) for i in places for j in places]).alias("second"),
+    ]
 
 
 def fit_groups(stats: DataFrame) -> DataFrame:
@@ -126,22 +159,21 @@ def fit_groups(stats: DataFrame) -> DataFrame:
     ``stats`` has lang_, source_ and x, an array of ``N_FEATURES`` doubles.
     """
     by = ("lang_", "source_")
-    middle = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(N_FEATURES)])
-    start = np.eye(N_FEATURES).ravel() / (2 * FLOOR) ** 2
-    params = saved(stats.groupBy(*by).agg(middle.alias("mean")).withColumn("precision", F.lit(start.tolist())))
-    for _ in range(STEPS):
-        placed = _joined(stats, params).select(*by, "x", _distance(F.col("x"), F.col("mean"), F.col("precision")).alias("d"))
-        cuts = placed.groupBy(*by).agg(F.percentile_approx("d", COVERAGE, 1000).alias("cut"))
+    schema = stats.select(*by).schema.simpleString()[7:-1].replace(":", " ") + ", start int, mean array<double>, precision array<double>, log_det double"
+    quartiles = F.array(*[F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000) for i in range(N_FEATURES)])
+    params = saved(stats.groupBy(*by).agg(*_sums(), quartiles.alias("quartiles")).mapInPandas(_starts, schema))
+    before = math.inf
+    for _ in range(MOST_STEPS):
+        placed = _joined(stats, params).select(*by, "start", "x", _distance(F.col("x"), F.col("mean"), F.col("precision")).alias("d"))
+        cuts = placed.groupBy(*by, "start").agg(F.percentile_approx("d", COVERAGE, 1000).alias("cut"))
         core = _joined(placed, cuts).where(F.col("d") <= F.col("cut"))
-        x = F.col("x")
-        sums = core.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.array(*[F.sum(x[i]) for i in range(N_FEATURES)]).alias("first"),
-            F.array(*[F.sum(x[min(i, j)] * x[max(i, j)]) for i in range(N_FEATURES) for j in range(N_FEATURES)]).alias("second"),
-        )
-        schema = stats.select(*by).schema.simpleString()[7:-1] + ", mean array<double>, precision array<double>"
-        params = saved(sums.mapInPandas(_invert, schema))
-    return params
+        params = saved(core.groupBy(*by, "start").agg(*_sums()).mapInPandas(_concentrated, schema))
+        now = params.agg(F.sum("log_det")).first()[0]
+        if now is None or now > before - 1e-3:
+            break
+        before = now
+    best = F.min_by(F.struct("mean", "precision"), F.struct("log_det", "start"))
+    return params.groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
 
 
 def with_verdict(stats: DataFrame, params: DataFrame) -> DataFrame:

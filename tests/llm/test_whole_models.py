@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyspark.llm import frames, neighbour_search, quality_model, url_filter
+from tallyspark.llm import frames, neighbour_search, quality_model, quality_rules, url_filter
 from tests.llm.test_operators import ODD_TEXTS, documents, prose, tokenizer
 
 
@@ -66,6 +67,20 @@ def test_ranked_nearest_equals_a_full_sort():
         assert near.tolist() == order.tolist() and scores.tolist() == (points @ query)[order].tolist()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_smallest_determinant_of_all_subsets_is_found(spark, seed):
+    random = np.random.default_rng(seed)
+    n, size = 16, quality_rules.N_FEATURES
+    x = random.normal(size=(n, size))
+    x[:4] += 30 * random.normal(size=size)  # a small group of its own, which the median half avoids
+    core = math.ceil(quality_rules.COVERAGE * n)
+    best = min(combinations(range(n), core), key=lambda rows: np.linalg.slogdet(np.cov(x[list(rows)].T))[1])
+    rows = [("en", None, v.tolist()) for v in x]
+    found = quality_rules.fit_groups(spark.createDataFrame(rows, "lang_ string, source_ string, x array<double>")).collect()
+    assert len(found) == 1 and found[0].source_ is None
+    assert found[0].mean == pytest.approx(x[list(best)].mean(axis=0).tolist())
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     docs = documents(spark, ODD_TEXTS)
