@@ -85,9 +85,10 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_ms)} milliseconds")
-    # By default a stream keeps only its last hundred progress records.
+    # A stream keeps its last hundred progress records; a run that has an end keeps all.
     kept = spark.conf.get(_RECORDS_KEPT)
-    spark.conf.set(_RECORDS_KEPT, str(2**31 - 1))
+    if interval_ms is None or drain or timeout_ms is not None:
+        spark.conf.set(_RECORDS_KEPT, str(2**31 - 1))
     query = None
     try:
         query = writer.start()
