@@ -112,19 +112,21 @@ def scan_licences(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     votes = votes.select("row", "doc_id", "n_words", "vote.*").join(F.broadcast(known), ["k", "code"], "left")
 
     by = ("row", "doc_id", "n_words", "template", "label", "size", "exact")
-    diagonals = votes.groupBy(*by, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("ats"), F.first("k").alias("k"))
+    diagonals = votes.groupBy(*by, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("ats"), F.first("k").alias("k"), F.min("place").alias("low"), F.max("place").alias("high")
+    )
     # Neighbouring diagonals of a notice share a number; those of a phrase never do.
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > DRIFT, F.lit(True)) | (F.col("exact") == 1)
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order)).groupBy(*by, "span").agg(
-        F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"), F.first("k").alias("k"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high")
+        F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"), F.first("k").alias("k"), F.min("low").alias("low"), F.max("high").alias("high")
     )
     covered = F.size(F.array_distinct(F.flatten(F.transform("ats", lambda at: F.sequence(at, at + F.col("k") - 1))))) / F.col("size")
     spans = merged.withColumn("coverage", covered).withColumn("ok", F.col("coverage") >= F.when(F.col("exact") == 1, 1.0).otherwise(COVERAGE))
     span = F.struct(
         "label",
-        (F.col("low") + F.array_min("ats")).alias("first"),
-        (F.col("high") + F.array_max("ats") + F.col("k") - 1).alias("last"),
+        F.col("low").alias("first"),
+        (F.col("high") + F.col("k") - 1).alias("last"),
         "coverage",
         (F.col("exact") == 1).alias("exact"),
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyspark.llm import frames, neighbour_search, quality_model, quality_rules, url_filter
+from tallyspark.llm import frames, license_scan, neighbour_search, quality_model, quality_rules, url_filter
 from tests.llm.test_operators import ODD_TEXTS, documents, prose, tokenizer
 
 
@@ -100,3 +100,11 @@ def test_every_stage_keeps_clashing_columns(spark, tmp_path, n):
         rows = kept.collect()
         assert len(rows) == n and all(r[c] == "own" for r in rows for c in taken), name
     assert (corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0) == (n > 0)
+
+
+def test_notice_spans_end_with_their_words(spark):
+    notice = dict(license_scan.NOTICES)["bsd"].split()
+    for missing in (4, 10, 17):
+        text = " ".join(["before", "it", "comes", *notice[:missing], *notice[missing + 1 :], "after"])
+        spans = license_scan.scan_licences(documents(spark, [text])).first().spans
+        assert [(s.label, s.first, s.last) for s in spans] == [("bsd", 3, len(notice) + 1)]
