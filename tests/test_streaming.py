@@ -251,7 +251,7 @@ def test_sweep_measures_every_candidate(spark, paths):
         "config string, operation string, interval_ms int, persistence string, partitions int, "
         "timeout_ms long, checkpoint_clean boolean, output_clean boolean",
     )
-    out = {r.config: r for r in sweep.sweep(spark, paths.input_dir, candidates).collect()}
+    out = {r.config: r for r in sweep.sweep(spark, paths.input_dir, candidates, speed=60).collect()}
     assert set(out) == {"fast", "sorted"}
     assert all(r.n_batches == len(BATCHES) for r in out.values())
     assert all(r.rows_per_s > 0 for r in out.values())
