@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import insights, profiling, ranking, sketches
+from tallyspark.operators.balance import spread_by_balanced_names
 from tallyspark.operators.totals import delivered_by_key, name_totals, sum_by
 from tallyspark.plans.sqlbits import NAME_TOTALS_CTE, bucket_sql
 from tallyspark.sources.tables import name_records, watch_list
@@ -332,6 +333,16 @@ def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.partition_balance(name_records(spark, data_dir, "name"))
 
 
+def balanced_name_partitions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Per name, the one of ``n`` partitions that its records were moved to, its rows and
+    its sum of number, both counted where they ended up."""
+    moved = spread_by_balanced_names(name_records(spark, data_dir, "name", "number"), n)
+    placed = moved.select("name", F.spark_partition_id().alias("partition"), "number")
+    return placed.groupBy("name", "partition").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(F.col("number").cast("long")), F.lit(0)).alias("total")
+    )
+
+
 def approx_distinct_names_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per birth year, estimated distinct female, male and all names (HyperLogLog++)."""
     records = name_records(spark, data_dir, "year", "gender", "name").where(

@@ -15,6 +15,7 @@ NAME_FEED = "name_feed"
 BATCH_PROGRESS = "batch_progress"
 RUN_SETTINGS = "run_settings"
 WATCH_LIST = "watch_list"
+BIRTH_REGISTER = "birth_register"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -50,3 +51,8 @@ def run_settings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 def watch_list(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Names followed around a TV series premiere."""
     return read_table(spark, data_dir, WATCH_LIST, *columns)
+
+
+def birth_register(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Typed count reports of a second register: name, gender, year, number."""
+    return read_table(spark, data_dir, BIRTH_REGISTER, *columns)
