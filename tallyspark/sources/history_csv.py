@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 _READ_NULL_MARKER = "\u0000"
 
 
-# Line breaks inside values would end a record of a splittable file.
-_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+# Line breaks inside values would end a record of a splittable file, and a value that is
+# just the null marker would come back as a null.
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), (_READ_NULL_MARKER, "%00"))
 
 
 def _replaced(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -62,8 +63,8 @@ def save_history_csv(records: DataFrame, path: str, escape_breaks: bool = False)
 
     Empty strings are written quoted and nulls as empty fields, so a read with
     ``load_history_csv`` gives back both unchanged. ``escape_breaks`` writes line breaks
-    inside values as ``%0A`` and ``%0D`` (and ``%`` as ``%25``), which keeps every record
-    on one line.
+    inside values as ``%0A`` and ``%0D`` (U+0000 as ``%00``, and ``%`` as ``%25``), which
+    keeps every record on one line.
     """
     records = _replaced(records, _ESCAPES) if escape_breaks else records
     (

@@ -57,7 +57,7 @@ def test_ranks_share_ties_and_follow_negative_sums(spark):
 
 
 def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
-    names = ["a\nb", "a\rb", "a\\nb", "50%0A", "%", "", None]
+    names = ["a\nb", "a\rb", "a\\nb", "50%0A", "%", "\0", "a\0b", "", None]
     rows = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, number int")
     save_history_csv(rows, str(tmp_path / "csv"), escape_breaks=True)
     got = load_history_csv(spark, str(tmp_path / "csv"), escaped_breaks=True).orderBy("number").collect()
