@@ -28,17 +28,25 @@ def paths(tmp_path):
     return StreamPaths(str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "check"))
 
 
-def test_waiting_files_are_read_at_the_same_time(spark, paths):
+OPERATIONS = {
+    "plain": jobs.count_by_name,
+    "by total": jobs.count_by_name_by_total,
+}
+
+
+@pytest.mark.parametrize("name", OPERATIONS)
+def test_waiting_files_are_read_at_the_same_time(spark, paths, name):
     for i in range(4):
         _add(paths, i, f"part_{i}", f"CA,F,2000,N{i},{i}\nCA,F,2000,Ann,1")
     both = threading.Barrier(2)
 
     def operation(records):
         both.wait(60)  # ends only if another batch is being worked on
-        return jobs.count_by_name(records)
+        return OPERATIONS[name](records)
 
     jobs.per_batch_job(spark, paths, operation)
-    assert _totals(spark, paths) == sorted(row for i in range(4) for row in ((i, f"N{i}", i), (i, "Ann", 1)))
+    want = [(i, "2000", i + 1) for i in range(4)] if name == "by year" else [row for i in range(4) for row in ((i, f"N{i}", i), (i, "Ann", 1))]
+    assert _totals(spark, paths) == sorted(want)
 
 
 def test_batches_are_numbered_on_over_parts_and_restarts(spark, paths):
