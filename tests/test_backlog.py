@@ -31,6 +31,7 @@ def paths(tmp_path):
 OPERATIONS = {
     "plain": jobs.count_by_name,
     "by total": jobs.count_by_name_by_total,
+    "in buckets": jobs.count_by_name_partition_sorted(100),
 }
 
 
