@@ -32,6 +32,7 @@ OPERATIONS = {
     "plain": jobs.count_by_name,
     "by total": jobs.count_by_name_by_total,
     "in buckets": jobs.count_by_name_partition_sorted(100),
+    "by name": jobs.count_by_name_sorted,
 }
 
 
