@@ -33,6 +33,7 @@ OPERATIONS = {
     "by total": jobs.count_by_name_by_total,
     "in buckets": jobs.count_by_name_partition_sorted(100),
     "by name": jobs.count_by_name_sorted,
+    "by year": jobs.count_by_key("year"),
 }
 
 
