@@ -23,6 +23,17 @@ def _totals(spark, paths: StreamPaths) -> list[tuple]:
     return sorted((r.batch_id, r.name, r.total) for r in jobs.read_totals(spark, paths.output_dir).collect())
 
 
+def _wait_for_each_other(monkeypatch, module) -> None:
+    """Let a batch of ``module`` go on only while another one is being worked on."""
+    both, number_lines = threading.Barrier(2), module.number_lines
+
+    def numbered(lines):
+        both.wait(60)
+        return number_lines(lines)
+
+    monkeypatch.setattr(module, "number_lines", numbered)
+
+
 @pytest.fixture
 def paths(tmp_path):
     return StreamPaths(str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "check"))
@@ -52,6 +63,15 @@ def test_waiting_files_are_read_at_the_same_time(spark, paths, name):
     assert _totals(spark, paths) == sorted(want)
 
 
+def test_waiting_lines_are_stored_at_the_same_time(spark, paths, monkeypatch):
+    _wait_for_each_other(monkeypatch, jobs)
+    for i in range(4):
+        _add(paths, i, f"part_{i}", f"first {i}\n\nlast")
+    jobs.lines_capture_job(spark, paths)
+    got = sorted(map(tuple, jobs.read_captured_lines(spark, paths.output_dir).collect()))
+    assert got == [(i, f"part_{i}", n, value) for i in range(4) for n, value in enumerate((f"first {i}", "", "last"), 1)]
+
+
 def test_batches_are_numbered_on_over_parts_and_restarts(spark, paths):
     names = ["b", "sub/b", "{x,y}", "empty", "a b", "_hidden/b", "z"]
     for i, name in enumerate(names):
