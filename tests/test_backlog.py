@@ -7,7 +7,7 @@ import threading
 
 import pytest
 
-from tallyspark.streaming import jobs
+from tallyspark.streaming import jobs, quality
 from tallyspark.streaming.runner import StreamPaths
 
 
@@ -72,6 +72,16 @@ def test_waiting_lines_are_stored_at_the_same_time(spark, paths, monkeypatch):
     assert got == [(i, f"part_{i}", n, value) for i in range(4) for n, value in enumerate((f"first {i}", "", "last"), 1)]
 
 
+def test_rejects_of_waiting_files_are_set_aside_at_the_same_time(spark, paths, monkeypatch):
+    _wait_for_each_other(monkeypatch, quality)
+    for i in range(4):
+        _add(paths, i, f"part_{i}", f"CA,F,2000,N{i},{i}\nno record")
+    quality.rejects_quarantine_job(spark, paths, f"{paths.output_dir}-rejects", f"{paths.output_dir}-counts")
+    assert _totals(spark, paths) == [(i, f"N{i}", i) for i in range(4)]
+    rejects = spark.read.parquet(f"{paths.output_dir}-rejects").select("batch_id", "file_name", "line_no", "reason")
+    assert sorted(map(tuple, rejects.collect())) == [(i, f"part_{i}", 2, "too_few_fields") for i in range(4)]
+
+
 def test_batches_are_numbered_on_over_parts_and_restarts(spark, paths):
     names = ["b", "sub/b", "{x,y}", "empty", "a b", "_hidden/b", "z"]
     for i, name in enumerate(names):
