@@ -6,6 +6,7 @@ import os
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.streaming import jobs, quality
 from tallyspark.streaming.runner import StreamPaths
@@ -111,3 +112,28 @@ def test_a_checkpoint_of_a_single_stream_goes_on_as_one(spark, paths):
     _add(paths, 1, "part_1", "CA,F,2000,Bo,1")
     jobs.per_batch_job(spark, paths, jobs.count_by_name)
     assert _totals(spark, paths) == [(0, "Ann", 5), (1, "Bo", 1)]
+
+
+def test_distinct_names_of_waiting_files_are_estimated_at_the_same_time(spark, paths, monkeypatch):
+    both, parsed_records = threading.Barrier(2), quality.parsed_records
+
+    def parsed(lines):
+        both.wait(60)  # ends only if another batch is being worked on
+        return parsed_records(lines)
+
+    monkeypatch.setattr(quality, "parsed_records", parsed)
+    texts = ["no record", "CA,F,2000,,1\nCA,F,2000,Ann,1", "CA,F,2000,Ann,1", "CA,F,2000,Bo,1\nCA,F,2000,Cy,1"]
+    for start in (0, 4):  # the second run goes on from the first one's sketch
+        for i, text in enumerate(texts, start):
+            _add(paths, i, f"part_{i}", text.replace("Cy", f"Cy{i}"))
+        quality.distinct_names_estimate_job(spark, paths)
+    got = sorted((r.batch_id, round(r.names_est)) for r in quality.read_estimates(spark, paths.output_dir).collect())
+    assert got == list(enumerate([0, 2, 2, 4, 4, 4, 4, 5]))
+
+
+def test_running_sketches_are_the_same_in_any_blocks(spark):
+    names = spark.range(40).selectExpr("id div 4 AS batch_id", "id % 17 AS name")
+    sketches = names.groupBy("batch_id").agg(F.hll_sketch_agg("name").alias("sketch"))
+    for block in (1, 3, 256):
+        rows = quality._running_sketches(sketches, block).select("batch_id", F.hll_sketch_estimate("sketch").alias("n")).collect()
+        assert sorted(map(tuple, rows)) == [(i, min(4 * i + 4, 17)) for i in range(10)]
