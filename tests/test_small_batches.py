@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyspark.operators.totals import sum_by
-from tallyspark.streaming import jobs
+from tallyspark.streaming import jobs, runner
 from tallyspark.streaming.runner import StreamPaths, run_stream
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -62,3 +62,18 @@ def test_streams_side_by_side_leave_the_settings_as_they_were(spark, paths):
     with ThreadPoolExecutor(3) as pool:
         assert list(pool.map(run, range(3))) == [4, 4, 4]
     assert (spark.conf.get(PARTITIONS), spark.conf.get(KEPT)) == before
+
+
+def test_local_checkpoints_use_the_plain_file_manager_unless_another_is_set(spark, paths):
+    key, chosen = runner._FILE_MANAGER, runner._LOCAL_FILE_MANAGER.replace("FileSystemBased", "FileContextBased")
+    lines = jobs.observed_lines(spark, paths.input_dir)
+    seen = []
+    run_stream(lines, lambda *_: seen.append(spark.conf.get(key)), paths.checkpoint_dir)
+    assert spark.conf.get(key, None) is None
+    spark.conf.set(key, chosen)
+    try:
+        run_stream(lines, lambda *_: seen.append(spark.conf.get(key)), f"{paths.checkpoint_dir}-2")
+        assert spark.conf.get(key) == chosen
+    finally:
+        spark.conf.unset(key)
+    assert seen == [runner._LOCAL_FILE_MANAGER] * 2 + [chosen] * 2
